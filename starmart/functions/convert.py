@@ -34,7 +34,7 @@ def to_int(c: str | Column) -> Column:
 def to_date(c: str | Column) -> Column:
     """Date value of the text, or null when it does not convert."""
     v = _col(c)
-    return F.when(v.rlike(DATE_PATTERN), F.try_to_date(F.substring(v, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(v.rlike(DATE_PATTERN), F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd"))
 
 
 def int_fails(c: str | Column) -> Column:

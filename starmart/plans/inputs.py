@@ -76,3 +76,31 @@ immunization AS (
          vacina_codigo AS vaccines_id, vacina_descricao_dose AS vaccines_dose, vacina_dataaplicacao AS jab_date
   FROM staging WHERE paciente_id IS NOT NULL
 )"""
+
+
+def sql_trim(x: str) -> str:
+    """DuckDB: surrounding white space removed."""
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def sql_int(x: str) -> str:
+    """DuckDB statement of the strict int conversion."""
+    t = sql_trim(x)
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
+
+
+def sql_date(x: str) -> str:
+    """DuckDB statement of the strict date conversion."""
+    return (
+        f"(CASE WHEN regexp_matches({x}, '(?s)^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?$') "
+        f"THEN CAST(try_strptime(substr({x}, 1, 10), '%Y-%m-%d') AS DATE) END)"
+    )
+
+
+def sql_canon(x: str) -> str:
+    """DuckDB: trimmed, NFC-normalised text."""
+    return f"nfc_normalize({sql_trim(x)})"
+
+
+def sql_present_id(x: str) -> str:
+    return f"({x} IS NOT NULL AND {x} <> '' AND {x} <> 'null')"
