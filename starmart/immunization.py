@@ -120,3 +120,35 @@ FIRST_DOSE = "1ª Dose"
 SECOND_DOSE = "2ª Dose"
 SINGLE_DOSE = "Dose Única"
 BOOSTERS = ("Reforço", "2º Reforço")
+
+# The allowlisted feed columns in the source system's own order; published
+# tables list them in this order whatever the order of the manifest rows.
+SOURCE_ORDER = (
+    "paciente_id",
+    "paciente_idade",
+    "paciente_datanascimento",
+    "paciente_enumsexobiologico",
+    "paciente_endereco_nmpais",
+    "paciente_endereco_uf",
+    "paciente_endereco_nmmunicipio",
+    "estabelecimento_valor",
+    "estabelecimento_razaosocial",
+    "estalecimento_nofantasia",
+    "estabelecimento_uf",
+    "estabelecimento_municipio_nome",
+    "vacina_categoria_codigo",
+    "vacina_categoria_nome",
+    "vacina_grupoatendimento_codigo",
+    "vacina_grupoatendimento_nome",
+    "vacina_fabricante_nome",
+    "vacina_codigo",
+    "vacina_nome",
+    "vacina_dataaplicacao",
+    "vacina_descricao_dose",
+)
+
+
+def in_source_order(names: list[str]) -> list[str]:
+    """``names`` in source order; names the source order lacks keep their order at the end."""
+    rank = {c: i for i, c in enumerate(SOURCE_ORDER)}
+    return sorted(names, key=lambda c: (rank.get(c, len(rank)), names.index(c)))

@@ -11,26 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.immunization import BATCH, RECEIVED_AT, RECORD_ID
+from starmart.immunization import BATCH, RECEIVED_AT, RECORD_ID, in_source_order
 from starmart.operators.current import latest_versions
 from starmart.plans import inputs
 from starmart.session import new_run_id, run_path
 from starmart.sources.parquet import current_folder, publish
-from starmart.sources.tables import read_manifest
 
 BATCH_LOG = "_merged_batches"
 
 
 def current_records(feed: DataFrame, allowed: list[str]) -> DataFrame:
-    """Latest version of every record, with its batch and receipt time."""
+    """Latest version of every record, with its batch and receipt time.
+
+    Ties on receipt time compare the allowlisted columns in manifest order.
+    """
     order = [RECEIVED_AT, *allowed, BATCH]
     out = latest_versions(feed.select(RECORD_ID, *order), RECORD_ID, order)
-    return out.select(RECORD_ID, *allowed, BATCH, RECEIVED_AT)
+    return out.select(RECORD_ID, *in_source_order(allowed), BATCH, RECEIVED_AT)
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
     """Current records of the feed in ``folder``, as a plan."""
-    return current_records(inputs.feed(spark, folder), read_manifest(spark, folder))
+    return current_records(inputs.feed(spark, folder), inputs.allowlist(spark, folder))
 
 
 def merge_batches(spark: SparkSession, root: str, feed: DataFrame, allowed: list[str]) -> DataFrame:
@@ -63,7 +65,7 @@ def merge_batches(spark: SparkSession, root: str, feed: DataFrame, allowed: list
 def merge_dose_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every batch of the feed into a fresh current-state table."""
     return merge_batches(
-        spark, run_path(spark, "current_records"), inputs.feed(spark, folder), read_manifest(spark, folder)
+        spark, run_path(spark, "current_records"), inputs.feed(spark, folder), inputs.allowlist(spark, folder)
     )
 
 

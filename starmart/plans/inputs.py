@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.immunization import STAR
+from starmart.immunization import STAR, in_source_order
 from starmart.operators.clean import staging
 from starmart.operators.star import build_star, build_table
 from starmart.sources.tables import read_manifest, read_table
 
 
+def allowlist(spark: SparkSession, folder: str) -> list[str]:
+    """Allowlisted columns from the manifest table, in source order.
+
+    The manifest's row order is not relied on: its rows may come in any
+    order, and the source order of the model decides.
+    """
+    return in_source_order(read_manifest(spark, folder))
+
+
 def feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dose_feed")
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
     """Staging as a plan over the feed (not stored)."""
-    return staging(feed(spark, folder), read_manifest(spark, folder), STAR.fills)
+    return staging(feed(spark, folder), allowlist(spark, folder), STAR.fills)
 
 
 def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

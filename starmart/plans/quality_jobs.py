@@ -20,7 +20,7 @@ from starmart.plans.inputs import STAR_SQL, sql_date, sql_int
 from starmart.plans.star_jobs import full_refresh
 from starmart.session import run_path
 from starmart.sources.parquet import write_parquet
-from starmart.sources.tables import read_manifest, read_table
+from starmart.sources.tables import read_table
 from starmart.spec import StarSpec
 
 
@@ -141,7 +141,7 @@ def quarantine_and_load(spark: SparkSession, feed: DataFrame, allowed: list[str]
 
 def fatal_null_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     quarantine, _ = quarantine_and_load(
-        spark, inputs.feed(spark, folder), read_manifest(spark, folder), run_path(spark, "quarantine")
+        spark, inputs.feed(spark, folder), inputs.allowlist(spark, folder), run_path(spark, "quarantine")
     )
     return quarantine.select(RECORD_ID, BATCH, "null_columns")
 

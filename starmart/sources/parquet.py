@@ -66,3 +66,20 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"nothing published below {root}")
     return spark.read.parquet(f"{folder}/{table}.parquet")
+
+
+def upsert(spark: SparkSession, root: str, incoming: DataFrame, reduce_rows) -> DataFrame:
+    """Merge ``incoming`` into the current-state table below ``root``.
+
+    ``reduce_rows`` turns the union of the current state and the incoming
+    rows into the new state (one row per key). The new state is written as
+    a new version and made current with one log entry, so readers never see
+    a half-written state.
+    """
+    import uuid
+
+    folder = current_folder(spark, root)
+    rows = incoming if folder is None else spark.read.parquet(f"{folder}/state.parquet").unionByName(incoming)
+    version = f"{root}/versions/{uuid.uuid4().hex}"
+    publish(spark, root, version, {"state": reduce_rows(rows)})
+    return spark.read.parquet(f"{version}/state.parquet")
