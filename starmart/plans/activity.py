@@ -8,9 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.functions.convert import to_date, to_int
-from starmart.functions.text import canonical, upper_trim
+from starmart.functions.text import canonical, normalized_name, upper_trim
 from starmart.immunization import BOOSTERS, FIRST_DOSE, SECOND_DOSE, SINGLE_DOSE
 from starmart.operators.clean import present_id
+from starmart.plans import inputs
 from starmart.plans.current_jobs import CURRENT_SQL, current
 from starmart.plans.inputs import sql_canon, sql_date, sql_int, sql_present_id, sql_trim
 
@@ -261,3 +262,28 @@ DOSE_LABEL_CONFLICTS_SQL = f"""WITH {CURRENT_SQL}, {_PATIENT_DOSES}
 SELECT paciente_id, dose_label, count(DISTINCT dose_date) AS dates, min(dose_date) AS first_date,
   max(dose_date) AS last_date FROM pd WHERE dose_label IS NOT NULL GROUP BY ALL
 HAVING count(DISTINCT dose_date) > 1"""
+
+
+def name_variants(values: DataFrame, column: str) -> DataFrame:
+    """Normalised names written more than one way, with their raw spellings.
+
+    Raw values are de-duplicated before normalising, so the text function
+    runs once per distinct spelling, not once per row.
+    """
+    raw = values.where(F.col(column).isNotNull()).select(F.col(column).alias("raw")).distinct()
+    g = raw.groupBy(normalized_name("raw").alias("normalized_name")).agg(
+        F.count(F.lit(1)).alias("variant_count"), F.array_sort(F.collect_list("raw")).alias("variants")
+    )
+    return g.where(F.col("variant_count") > 1)
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return name_variants(inputs.feed(spark, folder), "paciente_endereco_nmmunicipio")
+
+
+CITY_NAME_VARIANTS_SQL = """WITH raw AS (SELECT DISTINCT paciente_endereco_nmmunicipio AS raw FROM dose_feed
+  WHERE paciente_endereco_nmmunicipio IS NOT NULL),
+n AS (SELECT raw, upper(regexp_replace(nfc_normalize(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '\\s+', ' ', 'g'))
+  AS normalized_name FROM raw)
+SELECT normalized_name, count(*) AS variant_count, list_sort(list(raw)) AS variants FROM n
+GROUP BY normalized_name HAVING count(*) > 1"""

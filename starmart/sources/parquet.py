@@ -39,10 +39,15 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, run_folder: str, tables: dict[str, DataFrame]) -> str:
-    """Write ``tables`` below ``run_folder`` and make them the current set."""
+def publish(spark: SparkSession, root: str, run_folder: str, tables: dict[str, DataFrame],
+            partition_by: dict[str, list[str]] | None = None) -> str:
+    """Write ``tables`` below ``run_folder`` and make them the current set.
+
+    ``partition_by`` names partition columns per table.
+    """
+    partition_by = partition_by or {}
     for name, df in tables.items():
-        write_parquet(df, f"{run_folder}/{name}.parquet")
+        write_parquet(df, f"{run_folder}/{name}.parquet", partition_by=partition_by.get(name))
     entry = spark.createDataFrame(
         [(run_folder, dt.datetime.now(dt.timezone.utc), sorted(tables))],
         "folder string, published_at timestamp, tables array<string>",

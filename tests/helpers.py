@@ -58,3 +58,13 @@ def assert_same_rows(actual, expected):
     missing = list((e - a).elements())[:5]
     extra = list((a - e).elements())[:5]
     assert not missing and not extra, f"{len(actual)} vs {len(expected)} rows; missing {missing}; extra {extra}"
+
+
+def assert_same_large(spark, df, folder: str, sql: str, scratch: str):
+    """Multiset equality through Parquet, for results too large to collect."""
+    path = os.path.join(scratch, "expected.parquet")
+    duck(folder).execute(f"COPY ({sql}) TO '{path}' (FORMAT parquet)")
+    expected = spark.read.parquet(path)
+    expected = expected.select(*[expected[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])
+    assert df.exceptAll(expected).isEmpty(), "rows missing from the reference result"
+    assert expected.exceptAll(df).isEmpty(), "reference rows missing from the result"
