@@ -25,6 +25,16 @@ def ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in spec.order_by]) if spec.order_by else df
 
 
+def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows sorted by the published order within each output file.
+
+    Keeps the per-file min/max statistics tight for readers that filter on
+    the order column, without the sampling job and range shuffle of a
+    global sort.
+    """
+    return df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in spec.order_by]) if spec.order_by else df
+
+
 def build_star(staged: DataFrame, star: StarSpec) -> dict[str, DataFrame]:
     return {t.name: build_table(staged, t) for t in star.tables}
 

@@ -46,19 +46,18 @@ def merge_batches(spark: SparkSession, root: str, feed: DataFrame, allowed: list
     """
     folder = current_folder(spark, root)
     state = spark.read.parquet(f"{folder}/current.parquet") if folder else None
-    merged_log = spark.read.parquet(f"{root}/{BATCH_LOG}") if folder else None
     pending = feed
-    if merged_log is not None:
-        pending = feed.join(merged_log, BATCH, "left_anti")
-    batches = pending.select(BATCH).distinct()
-    if batches.isEmpty():
+    if folder:
+        pending = feed.join(spark.read.parquet(f"{root}/{BATCH_LOG}"), BATCH, "left_anti")
+    # One row per batch: bounded by the number of weekly loads.
+    batches = [r[BATCH] for r in pending.select(BATCH).distinct().collect()]
+    if not batches:
         return state if state is not None else current_records(feed.limit(0), allowed)
     incoming = current_records(pending, allowed)
-    combined = incoming if state is None else state.unionByName(incoming)
-    result = current_records(combined, allowed)
+    result = incoming if state is None else current_records(state.unionByName(incoming), allowed)
     version = f"{root}/versions/{new_run_id()}"
     publish(spark, root, version, {"current": result})
-    batches.write.mode("append").parquet(f"{root}/{BATCH_LOG}")
+    spark.createDataFrame([(b,) for b in batches], f"{BATCH} int").write.mode("append").parquet(f"{root}/{BATCH_LOG}")
     return spark.read.parquet(f"{version}/current.parquet")
 
 
