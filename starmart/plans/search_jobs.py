@@ -178,7 +178,8 @@ _LATEST = f"""{HITS_SQL},
 latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY hit_id
   ORDER BY buscado_em DESC, resposta_id DESC, {", ".join(p + " DESC NULLS LAST" for p in PAYLOAD)}) AS rn
   FROM flat WHERE has_source) WHERE rn = 1),
-occ AS (SELECT estadoSigla, count(*) AS records, sum(leitosUti) AS uti_beds, sum(ocupadosUti) AS uti_occupied,
+occ AS (SELECT estadoSigla, count(*) AS records, CAST(sum(leitosUti) AS BIGINT) AS uti_beds,
+  CAST(sum(ocupadosUti) AS BIGINT) AS uti_occupied,
   CAST(sum(ocupadosUti) FILTER (WHERE leitosUti IS NOT NULL AND ocupadosUti IS NOT NULL) AS DOUBLE)
   / nullif(sum(leitosUti) FILTER (WHERE leitosUti IS NOT NULL AND ocupadosUti IS NOT NULL), 0) AS uti_rate
   FROM latest WHERE excluido IS NOT TRUE GROUP BY estadoSigla)"""
@@ -193,6 +194,6 @@ FROM d FULL OUTER JOIN (SELECT * FROM occ WHERE estadoSigla IS NOT NULL) o ON d.
 SITE_OCCUPANCY_AND_DOSES_SQL = f"""WITH {_LATEST}, {CURRENT_SQL},
 s AS (SELECT estabelecimento_valor, count(*) AS doses, count(DISTINCT CASE WHEN paciente_id IS NOT NULL
   AND paciente_id <> '' AND paciente_id <> 'null' THEN paciente_id END) AS patients FROM current_rows GROUP BY 1),
-o AS (SELECT cnes, count(*) AS records, sum(ocupadosUti) AS uti_occupied FROM latest
+o AS (SELECT cnes, count(*) AS records, CAST(sum(ocupadosUti) AS BIGINT) AS uti_occupied FROM latest
   WHERE excluido IS NOT TRUE GROUP BY 1)
 SELECT cnes AS site_id, records, uti_occupied, doses, patients FROM o JOIN s ON o.cnes = s.estabelecimento_valor"""
