@@ -29,6 +29,29 @@ def anti_join_null_safe(new: DataFrame, existing: DataFrame, columns: list[str])
     return new.join(e, cond, "left_anti")
 
 
+ROW_HASH = "row_hash"
+
+
+def row_hash(columns: list[str]):
+    """64-bit hash of the row's values, nulls included (null and '' differ)."""
+    return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
+
+
+def unseen(new: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``new`` (with ``row_hash``) that ``existing`` (with ``row_hash``) lacks.
+
+    Only hashes of the existing table are shuffled: rows whose hash is not
+    there are new outright, and the few rows whose hash is there are checked
+    column by column against the existing rows with those hashes.
+    """
+    hashes = new.select(ROW_HASH).distinct()
+    seen = existing.select(ROW_HASH).join(hashes, ROW_HASH, "left_semi").distinct()
+    fresh = new.join(seen, ROW_HASH, "left_anti")
+    maybe = new.join(seen, ROW_HASH, "left_semi")
+    matches = existing.join(seen, ROW_HASH, "left_semi")
+    return fresh.unionByName(anti_join_null_safe(maybe, matches, columns))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -60,13 +83,15 @@ def append_batches(
     pending = feed if batch_values is None else feed.where(F.col(batch).isin(batch_values))
     if _exists(spark, log):
         pending = pending.join(spark.read.parquet(log), batch, "left_anti")
-    batches = pending.select(batch).distinct()
-    new = first_batch_rows(to_rows(pending), columns, batch)
-    if _exists(spark, table):
-        new = anti_join_null_safe(new, spark.read.parquet(table), columns)
-    new.write.mode("append").parquet(table)
-    batches.write.mode("append").parquet(log)
-    return spark.read.parquet(table)
+    # One row per batch: bounded by the number of weekly loads.
+    batches = [r[batch] for r in pending.select(batch).distinct().collect()]
+    if batches:
+        new = first_batch_rows(to_rows(pending), columns, batch).withColumn(ROW_HASH, row_hash(columns))
+        if _exists(spark, table):
+            new = unseen(new, spark.read.parquet(table), columns)
+        new.write.mode("append").parquet(table)
+        spark.createDataFrame([(b,) for b in batches], f"{batch} int").write.mode("append").parquet(log)
+    return spark.read.parquet(table).drop(ROW_HASH)
 
 
 def batch_series(appended: DataFrame, batches: DataFrame, key: str, batch: str = "lote") -> DataFrame:

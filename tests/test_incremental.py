@@ -25,3 +25,15 @@ def test_series_ends_at_fact_totals(spark, tiny):
     fact = star_jobs.fact_immunization(spark, tiny)
     assert rows[-1]["cumulative_rows"] == fact.count()
     assert rows[-1]["cumulative_patients"] == fact.select("patient_id").distinct().count()
+
+
+def test_unseen_compares_whole_rows_with_nulls_equal(spark):
+    from starmart.operators.incremental import ROW_HASH, row_hash, unseen
+
+    cols = ["a", "b"]
+    existing = spark.createDataFrame([("x", None), ("y", "1"), ("", "2")], "a string, b string")
+    new = spark.createDataFrame([("x", None), ("y", "2"), (None, "2"), ("", "2"), ("z", None)], "a string, b string")
+    e = existing.withColumn(ROW_HASH, row_hash(cols))
+    n = new.withColumn(ROW_HASH, row_hash(cols))
+    got = [tuple(r) for r in unseen(n, e, cols).select(*cols).collect()]
+    assert len(got) == 3 and set(got) == {("y", "2"), (None, "2"), ("z", None)}
