@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -228,3 +229,57 @@ def site_name_map(staged: DataFrame) -> DataFrame:
 
 def site_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return site_name_map(inputs.staged(spark, folder))
+
+
+# Held-out checks of the learnt jobs ----------------------------------------
+
+def forecast_backtest(series: DataFrame, group: str, history: int = 12, horizon: int = 4) -> DataFrame:
+    """Mean absolute error of the trend forecast on the last ``horizon`` weeks, held out.
+
+    The model sees only weeks before the hold-out; a naive forecast (the last
+    seen week repeated) is scored on the same weeks for comparison.
+    """
+    last = series.agg(F.max("week_start")).scalar()
+    cut = F.date_sub(last, 7 * horizon)
+    train = series.where(F.col("week_start") <= cut)
+    held = series.where(F.col("week_start") > cut).select(group, "week_start", F.col("doses").alias("actual"))
+    fc = trend_forecast(train, group, history, horizon)
+    last_seen = train.where(F.col("week_start") == cut).select(group, F.col("doses").alias("naive"))
+    j = held.join(fc, [group, "week_start"], "left").join(last_seen, group, "left")
+    j = j.fillna(0.0, ["forecast_doses"]).fillna(0, ["naive"])
+    return j.groupBy(group).agg(
+        F.count(F.lit(1)).cast("int").alias("held_out_weeks"),
+        F.avg(F.abs(F.col("forecast_doses") - F.col("actual"))).alias("mae_trend"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("mae_naive"),
+        F.avg("actual").alias("mean_actual"),
+    )
+
+
+def dose_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out error of the weekly state forecast against a naive forecast."""
+    return forecast_backtest(weekly_series(current(spark, folder), "estabelecimento_uf"), "estabelecimento_uf")
+
+
+def evaluate_return_model(patients: DataFrame, follow_up_days: int = 120, test_share: float = 0.2) -> DataFrame:
+    """Fit on most followed-up patients and score the rest: AUC, Brier score, base rate.
+
+    The split hashes the patient id, so it is the same in every run.
+    """
+    end = patients.agg(F.max("first_dose_date")).scalar()
+    ready = patients.where(F.col("first_dose_date") <= F.date_sub(end, follow_up_days))
+    bucket = F.pmod(F.xxhash64("paciente_id"), F.lit(1000))
+    test = ready.where(bucket < int(test_share * 1000))
+    train = ready.where(bucket >= int(test_share * 1000))
+    scored = return_pipeline().fit(train).transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="returned", rawPredictionCol="rawPrediction").evaluate(scored)
+    p = vector_to_array("probability")[1]
+    return scored.agg(
+        F.lit(auc).alias("auc"),
+        F.avg((p - F.col("returned")) * (p - F.col("returned"))).alias("brier"),
+        F.avg("returned").alias("base_rate"),
+        F.count(F.lit(1)).alias("test_patients"),
+    ).withColumn("train_patients", train.agg(F.count(F.lit(1))).scalar())
+
+
+def return_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate_return_model(first_dose_patients(current(spark, folder)))

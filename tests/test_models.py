@@ -78,3 +78,16 @@ def test_site_name_clusters_stay_within_site(spark, sf001):
         raw = unicodedata.normalize("NFC", r["estalecimento_nofantasia"].strip())
         assert r["cluster_name"] == " ".join(raw.split()).upper()
     assert all(len(c) == 1 for c in clusters.values())
+
+
+def test_backtest_scores_every_state(spark, sf001):
+    rows = models.dose_forecast_backtest(spark, sf001).collect()
+    assert rows and all(r["held_out_weeks"] == 4 and r["mae_trend"] >= 0 and r["mae_naive"] >= 0 for r in rows)
+
+
+def test_return_model_evaluation_is_sane(spark, sf001):
+    r = models.return_model_evaluation(spark, sf001).first()
+    assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["brier"] <= 1.0
+    assert r["test_patients"] > 0 and r["train_patients"] > r["test_patients"]
+    # Better than always predicting the base rate would be a Brier of b(1-b).
+    assert r["brier"] <= r["base_rate"] * (1 - r["base_rate"]) + 0.02
