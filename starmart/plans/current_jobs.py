@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.immunization import BATCH, RECEIVED_AT, RECORD_ID, in_source_order
+from starmart.immunization import BATCH, RECEIVED_AT, RECORD_ID, STAR, in_source_order
+from starmart.operators.clean import staging
 from starmart.operators.current import latest_versions
+from starmart.operators.star import build_table
 from starmart.plans import inputs
 from starmart.session import new_run_id, run_path
 from starmart.sources.parquet import current_folder, publish
@@ -87,3 +89,20 @@ current_rows AS (
 )"""
 
 MERGE_DOSE_CORRECTIONS_SQL = "WITH " + CURRENT_SQL + " SELECT * FROM current_rows"
+
+
+def fact_from_current_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The immunization fact built from current records only.
+
+    Superseded versions of corrected records no longer produce fact rows.
+    """
+    allowed = inputs.allowlist(spark, folder)
+    staged = staging(current(spark, folder).select(*allowed), allowed, STAR.fills)
+    return build_table(staged, STAR.fact)
+
+
+FACT_FROM_CURRENT_RECORDS_SQL = (
+    "WITH " + CURRENT_SQL + ", "
+    + inputs.STAR_SQL.replace("FROM dose_feed", "FROM current_rows", 1)
+    + " SELECT * FROM immunization"
+)

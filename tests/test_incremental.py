@@ -37,3 +37,20 @@ def test_unseen_compares_whole_rows_with_nulls_equal(spark):
     n = new.withColumn(ROW_HASH, row_hash(cols))
     got = [tuple(r) for r in unseen(n, e, cols).select(*cols).collect()]
     assert len(got) == 3 and set(got) == {("y", "2"), (None, "2"), ("z", None)}
+
+
+def test_merge_is_order_free_and_idempotent(spark, tiny, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from starmart.plans.current_jobs import merge_batches
+
+    f = feed(spark, tiny)
+    allowed = allowlist(spark, tiny)
+    late_first = os.path.join(scratch, "a")
+    merge_batches(spark, late_first, f.where(F.col("lote") > 50), allowed)
+    merge_batches(spark, late_first, f.where(F.col("lote") <= 50), allowed)
+    a = merge_batches(spark, late_first, f, allowed)
+    b = merge_batches(spark, os.path.join(scratch, "b"), f, allowed)
+    assert_same_rows(spark_rows(a), spark_rows(b))
