@@ -85,6 +85,22 @@ def hits(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def flatten_payload(responses: DataFrame, payload: T.StructType, body: str = "corpo",
+                    keep: list[str] | None = None) -> DataFrame:
+    """One row per ``hits.hits`` element with the ``_source`` fields of ``payload`` as columns.
+
+    The payload schema is given, never inferred, so a body without hits
+    yields no rows and no error, and every run has the same columns.
+    """
+    keep = keep or []
+    schema = T.StructType([T.StructField("hits", T.StructType([T.StructField("hits", T.ArrayType(T.StructType(
+        [T.StructField("_id", T.StringType()), T.StructField("_source", payload)])))]))])
+    p = responses.where(F.try_parse_json(F.col(body)).isNotNull()).withColumn("__j", F.from_json(F.col(body), schema))
+    h = p.select(*keep, F.explode("__j.hits.hits").alias("__h"))
+    return h.select(*keep, F.col("__h._id").alias("_id"), *[F.col(f"__h._source.{f.name}").alias(f.name)
+                                                            for f in payload.fields])
+
+
 def flatten(responses: DataFrame) -> DataFrame:
     return hits(responses).select(*HIT_COLUMNS)
 
