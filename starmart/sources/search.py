@@ -48,10 +48,20 @@ HIT_COLUMNS = ["resposta_id", "hit_id", *PAYLOAD]
 
 
 def parsed(responses: DataFrame, body: str = "corpo") -> DataFrame:
-    """Responses with the parsed body ``j`` and whether the body is valid JSON."""
-    return responses.withColumn("j", F.from_json(F.col(body), BODY_SCHEMA)).withColumn(
-        "valid", F.try_parse_json(F.col(body)).isNotNull()
-    )
+    """Responses with the hits array ``hits``, the error field ``error`` and ``valid``.
+
+    The body is parsed once into a variant; the hits are then read out with
+    the fixed schema. A body that is not JSON, or whose ``hits.hits`` is not
+    an array of hit objects, has null hits.
+    """
+    v = F.try_parse_json(F.col(body))
+    hits_type = BODY_SCHEMA["hits"].dataType["hits"].dataType.simpleString()
+    return responses.withColumn("__v", v).select(
+        "*",
+        F.col("__v").isNotNull().alias("valid"),
+        F.try_variant_get("__v", "$.hits.hits", hits_type).alias("hits"),
+        F.try_variant_get("__v", "$.error", "string").alias("error"),
+    ).drop("__v")
 
 
 def to_count(c: Column) -> Column:
@@ -70,7 +80,7 @@ def hits(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or []
     p = parsed(responses).where(F.col("valid"))
-    h = p.select("resposta_id", *keep, F.explode("j.hits.hits").alias("h"))
+    h = p.select("resposta_id", *keep, F.explode("hits").alias("h"))
     s = F.col("h._source")
     return h.select(
         "resposta_id",
@@ -93,10 +103,9 @@ def flatten_payload(responses: DataFrame, payload: T.StructType, body: str = "co
     yields no rows and no error, and every run has the same columns.
     """
     keep = keep or []
-    schema = T.StructType([T.StructField("hits", T.StructType([T.StructField("hits", T.ArrayType(T.StructType(
-        [T.StructField("_id", T.StringType()), T.StructField("_source", payload)])))]))])
-    p = responses.where(F.try_parse_json(F.col(body)).isNotNull()).withColumn("__j", F.from_json(F.col(body), schema))
-    h = p.select(*keep, F.explode("__j.hits.hits").alias("__h"))
+    hit = T.ArrayType(T.StructType([T.StructField("_id", T.StringType()), T.StructField("_source", payload)]))
+    arr = F.try_variant_get(F.try_parse_json(F.col(body)), "$.hits.hits", hit.simpleString())
+    h = responses.select(*keep, F.explode(arr).alias("__h"))
     return h.select(*keep, F.col("__h._id").alias("_id"), *[F.col(f"__h._source.{f.name}").alias(f.name)
                                                             for f in payload.fields])
 
@@ -113,7 +122,7 @@ def quarantine(responses: DataFrame) -> DataFrame:
     p = parsed(responses)
     reason = (
         F.when(~F.col("valid"), "unparsable")
-        .when(F.col("j.error").isNotNull() | (F.col("status_http") != 200), "error")
-        .when(F.col("j.hits.hits").isNull(), "no_hits")
+        .when(F.col("error").isNotNull() | (F.col("status_http") != 200), "error")
+        .when(F.col("hits").isNull(), "no_hits")
     )
     return p.select("resposta_id", "status_http", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
