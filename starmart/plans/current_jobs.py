@@ -9,7 +9,6 @@ columns as text (nulls lowest), so the result never depends on order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.immunization import BATCH, RECEIVED_AT, RECORD_ID, STAR, in_source_order
 from starmart.operators.clean import staging

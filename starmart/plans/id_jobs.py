@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.ids import fill_random_id, fill_stable_id
 from starmart.immunization import RECORD_ID

@@ -5,8 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart.immunization import SOURCE_ORDER
-from starmart.plans import activity, search_jobs, star_jobs
-from starmart.plans.current_jobs import current
+from starmart.plans import search_jobs, star_jobs
 from starmart.streaming import jobs
 from tests.helpers import assert_same_rows, spark_rows
 
