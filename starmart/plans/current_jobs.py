@@ -105,3 +105,15 @@ FACT_FROM_CURRENT_RECORDS_SQL = (
     + inputs.STAR_SQL.replace("FROM dose_feed", "FROM current_rows", 1)
     + " SELECT * FROM immunization"
 )
+
+
+def read_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The latest merged current-state table below ``root``.
+
+    Analytics over current records can read this instead of deriving the
+    latest versions from the raw feed on every run.
+    """
+    folder = current_folder(spark, root)
+    if folder is None:
+        raise FileNotFoundError(f"no current-state table below {root}")
+    return spark.read.parquet(f"{folder}/current.parquet")
