@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,17 +21,12 @@ def read_csv(spark: SparkSession, path: str, sep: str = ";", header: bool = True
 
 
 def manifest_columns(manifest: DataFrame, column: str = "coluna") -> list[str]:
-    """Allowlisted column names in manifest order.
+    """Allowlisted column names, in the order the manifest's rows are read.
 
     The manifest is configuration (one row per allowed column), so it is
-    collected; its row order is its file order.
+    collected. Callers that need a fixed column order impose it themselves.
     """
-    rows = (
-        manifest.select(F.col(column).alias("c"), F.monotonically_increasing_id().alias("pos"))
-        .orderBy("pos")
-        .collect()
-    )
-    return [r["c"] for r in rows]
+    return [r[0] for r in manifest.select(column).collect()]
 
 
 def read_manifest(spark: SparkSession, folder: str) -> list[str]:
