@@ -50,18 +50,18 @@ HIT_COLUMNS = ["resposta_id", "hit_id", *PAYLOAD]
 def parsed(responses: DataFrame, body: str = "corpo") -> DataFrame:
     """Responses with the hits array ``hits``, the error field ``error`` and ``valid``.
 
-    The body is parsed once into a variant; the hits are then read out with
-    the fixed schema. A body that is not JSON, or whose ``hits.hits`` is not
-    an array of hit objects, has null hits.
+    ``valid`` tells whether the body is one JSON value; the hits are read with
+    the fixed schema. A body whose ``hits.hits`` is missing or not an array
+    has null hits. (Reading the hits through a variant parses once but
+    measured about twice as slow as the JSON reader here.)
     """
-    v = F.try_parse_json(F.col(body))
-    hits_type = BODY_SCHEMA["hits"].dataType["hits"].dataType.simpleString()
-    return responses.withColumn("__v", v).select(
+    j = F.from_json(F.col(body), BODY_SCHEMA)
+    return responses.withColumn("__j", j).select(
         "*",
-        F.col("__v").isNotNull().alias("valid"),
-        F.try_variant_get("__v", "$.hits.hits", hits_type).alias("hits"),
-        F.try_variant_get("__v", "$.error", "string").alias("error"),
-    ).drop("__v")
+        F.try_parse_json(F.col(body)).isNotNull().alias("valid"),
+        F.col("__j.hits.hits").alias("hits"),
+        F.col("__j.error").alias("error"),
+    ).drop("__j")
 
 
 def to_count(c: Column) -> Column:
@@ -104,8 +104,9 @@ def flatten_payload(responses: DataFrame, payload: T.StructType, body: str = "co
     """
     keep = keep or []
     hit = T.ArrayType(T.StructType([T.StructField("_id", T.StringType()), T.StructField("_source", payload)]))
-    arr = F.try_variant_get(F.try_parse_json(F.col(body)), "$.hits.hits", hit.simpleString())
-    h = responses.select(*keep, F.explode(arr).alias("__h"))
+    schema = T.StructType([T.StructField("hits", T.StructType([T.StructField("hits", hit)]))])
+    valid = responses.where(F.try_parse_json(F.col(body)).isNotNull())
+    h = valid.select(*keep, F.explode(F.from_json(F.col(body), schema)["hits"]["hits"]).alias("__h"))
     return h.select(*keep, F.col("__h._id").alias("_id"), *[F.col(f"__h._source.{f.name}").alias(f.name)
                                                             for f in payload.fields])
 
