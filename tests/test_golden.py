@@ -14,10 +14,12 @@ from starmart.operators.clean import MissingColumnsError, staging
 from starmart.operators.matching import keys_only, match, match_all, match_words
 from starmart.operators.quality import content_check, null_check
 from starmart.operators.star import build_star
+from starmart.plans import inputs
 from starmart.plans.reports import institution_vaccine_counts, supplier_vaccine_counts
 from starmart.plans.star_jobs import full_refresh
 from starmart.sources.parquet import current_folder, read_published
 from starmart.sources.search import flatten_payload
+from starmart.sources.views import INSTITUTION_VACCINE_SQL, SUPPLIER_VACCINE_SQL, query_views
 from starmart.sources.tables import read_csv
 
 HEADER = (
@@ -199,3 +201,14 @@ def test_search_fixture(spark):
     assert match(flat, "estadoSigla", "MA").count() == 2
     assert [r["_id"] for r in keys_only(match_all(flat, [("estadoSigla", "MA"), ("city", "PINHEIRO")]), ["_id"]).collect()] == ["1"]
     assert [r["_id"] for r in match_words(flat, "city", "luís").collect()] == ["2"]
+
+
+def test_sql_over_views_equals_dataframe_reports(spark, sf001):
+    star = inputs.star(spark, sf001)
+    views = {k: star[k] for k in ("vaccines", "health_institution", "immunization")}
+    by_sql = query_views(spark, views, INSTITUTION_VACCINE_SQL).collect()
+    by_df = institution_vaccine_counts(star["immunization"], star["health_institution"], star["vaccines"]).collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_df]
+    by_sql = query_views(spark, views, SUPPLIER_VACCINE_SQL).collect()
+    by_df = supplier_vaccine_counts(star["immunization"], star["vaccines"]).collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_df]
