@@ -3,6 +3,8 @@ propensity, record linkage of people and clusters of site-name spellings."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -260,25 +262,33 @@ def dose_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_backtest(weekly_series(current(spark, folder), "estabelecimento_uf"), "estabelecimento_uf")
 
 
-def evaluate_return_model(patients: DataFrame, follow_up_days: int = 120, test_share: float = 0.2) -> DataFrame:
-    """Fit on most followed-up patients and score the rest: AUC, Brier score, base rate.
+def evaluate_return_model(patients: DataFrame, follow_up_days: int = 120, folds: int = 3) -> DataFrame:
+    """Cross-validated AUC, Brier score and base rate of the return model.
 
-    The split hashes the patient id, so it is the same in every run.
+    Every followed-up patient is scored exactly once, by a model fitted on
+    the other folds; folds come from a hash of the patient id, so they are
+    the same in every run.
     """
     end = patients.agg(F.max("first_dose_date")).scalar()
     ready = patients.where(F.col("first_dose_date") <= F.date_sub(end, follow_up_days))
-    bucket = F.pmod(F.xxhash64("paciente_id"), F.lit(1000))
-    test = ready.where(bucket < int(test_share * 1000))
-    train = ready.where(bucket >= int(test_share * 1000))
-    scored = return_pipeline().fit(train).transform(test)
+    ready = ready.withColumn("__fold", F.pmod(F.xxhash64("paciente_id"), F.lit(folds)))
+    scored = reduce(
+        DataFrame.unionByName,
+        [
+            return_pipeline().fit(ready.where(F.col("__fold") != k)).transform(ready.where(F.col("__fold") == k))
+            .select("returned", "rawPrediction", "probability")
+            for k in range(folds)
+        ],
+    )
     auc = BinaryClassificationEvaluator(labelCol="returned", rawPredictionCol="rawPrediction").evaluate(scored)
     p = vector_to_array("probability")[1]
     return scored.agg(
         F.lit(auc).alias("auc"),
         F.avg((p - F.col("returned")) * (p - F.col("returned"))).alias("brier"),
         F.avg("returned").alias("base_rate"),
-        F.count(F.lit(1)).alias("test_patients"),
-    ).withColumn("train_patients", train.agg(F.count(F.lit(1))).scalar())
+        F.count(F.lit(1)).alias("scored_patients"),
+        F.lit(folds).alias("folds"),
+    )
 
 
 def return_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:

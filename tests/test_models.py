@@ -88,6 +88,9 @@ def test_backtest_scores_every_state(spark, sf001):
 def test_return_model_evaluation_is_sane(spark, sf001):
     r = models.return_model_evaluation(spark, sf001).first()
     assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["brier"] <= 1.0
-    assert r["test_patients"] > 0 and r["train_patients"] > r["test_patients"]
+    end = models.first_dose_patients(current(spark, sf001)).agg(F.max("first_dose_date")).first()[0]
+    ready = models.first_dose_patients(current(spark, sf001)).where(
+        F.col("first_dose_date") <= F.date_sub(F.lit(end), 120)).count()
+    assert r["scored_patients"] == ready and r["folds"] == 3
     # Better than always predicting the base rate would be a Brier of b(1-b).
     assert r["brier"] <= r["base_rate"] * (1 - r["base_rate"]) + 0.02
