@@ -47,13 +47,13 @@ def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="starmart")
     p.add_argument("job")
     p.add_argument("folder", help="folder holding the input tables as <name>.parquet")
-    p.add_argument("--out", help="write the result here as Parquet")
+    p.add_argument("--out", help="write the result as Parquet to this new path")
     p.add_argument("--show", type=int, default=20)
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"starmart-{a.job}").getOrCreate()
     df = find_job(a.job)(spark, a.folder)
     if a.out:
-        df.write.mode("overwrite").parquet(a.out)
+        df.write.mode("errorifexists").parquet(a.out)
     else:
         df.show(a.show, truncate=False)
     if a.job in GATED and not all(r["passed"] for r in df.collect()):

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 LOG = "_publications"
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write Parquet; by default into a new path only, so nothing existing is replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -30,7 +31,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` once and continue from the stored copy.
+    """Store ``df`` once at a new ``path`` and continue from the stored copy.
 
     The copy cuts the lineage: later steps read Parquet instead of
     re-parsing the raw input.

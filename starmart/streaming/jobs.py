@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +92,9 @@ def run_daily_counts(spark: SparkSession, source: DataFrame, root: str) -> DataF
     """
 
     def publish_counts(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.sparkSession, f"{root}/counts", f"{root}/counts/versions/{batch_id:012d}", {"daily": batch})
+        # A replayed micro-batch writes a new version; the latest logged one wins.
+        version = f"{root}/counts/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        publish(batch.sparkSession, f"{root}/counts", version, {"daily": batch})
 
     q = (
         daily_counts_stream(source)
