@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.convert import to_date
+from starmart.functions.convert import to_date, utc_date
 from starmart.immunization import STAR
 from starmart.operators.clean import staging
 from starmart.plans import inputs
@@ -120,11 +120,14 @@ def closed_daily_counts(feed_stream: DataFrame, lateness: str = "14 days") -> Da
 
     Event time is the dose date; a day's count is emitted when the latest
     dose date seen, minus ``lateness``, has passed the day's end, and rows
-    for a closed day arriving later are dropped.
+    for a closed day arriving later are dropped. Dose dates after the row's
+    receipt are typing errors (some lie decades ahead) and would move the
+    watermark past every open day, so they do not count here.
     """
-    d = feed_stream.select(
-        to_date("vacina_dataaplicacao").cast("timestamp").alias("event_time"), "vacina_codigo"
-    ).where(F.col("event_time").isNotNull())
+    dose = to_date("vacina_dataaplicacao")
+    d = feed_stream.where(dose <= utc_date("recebido_em")).select(
+        dose.cast("timestamp").alias("event_time"), "vacina_codigo"
+    )
     return (
         d.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("day"), "vacina_codigo")
