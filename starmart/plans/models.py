@@ -293,3 +293,28 @@ def evaluate_return_model(patients: DataFrame, follow_up_days: int = 120, folds:
 
 def return_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_return_model(first_dose_patients(current(spark, folder)))
+
+
+def reminder_list(patients: DataFrame, model, due_days: int = 28) -> DataFrame:
+    """Patients due a second dose who have not returned, least likely to return first.
+
+    Due means the first dose is at least ``due_days`` before the latest
+    first dose in the feed.
+    """
+    end = patients.agg(F.max("first_dose_date")).scalar()
+    due = patients.where((F.col("returned") == 0.0) & (F.col("first_dose_date") <= F.date_sub(end, due_days)))
+    scored = model.transform(due)
+    return scored.select(
+        "paciente_id",
+        "first_dose_date",
+        "vacina_nome",
+        "estabelecimento_uf",
+        F.datediff(end, "first_dose_date").alias("days_since_first_dose"),
+        vector_to_array("probability")[1].alias("return_probability"),
+    ).orderBy("return_probability", "paciente_id")
+
+
+def second_dose_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """Who to remind about a second dose, ranked by the learnt return probability."""
+    patients = first_dose_patients(current(spark, folder))
+    return reminder_list(patients, return_model(patients))

@@ -94,3 +94,13 @@ def test_return_model_evaluation_is_sane(spark, sf001):
     assert r["scored_patients"] == ready and r["folds"] == 3
     # Better than always predicting the base rate would be a Brier of b(1-b).
     assert r["brier"] <= r["base_rate"] * (1 - r["base_rate"]) + 0.02
+
+
+def test_reminders_are_due_and_ranked(spark, sf001):
+    rows = models.second_dose_reminders(spark, sf001).collect()
+    probs = [r["return_probability"] for r in rows]
+    assert rows and probs == sorted(probs)
+    assert all(r["days_since_first_dose"] >= 28 for r in rows)
+    patients = models.first_dose_patients(current(spark, sf001))
+    returned = {r["paciente_id"] for r in patients.where(F.col("returned") == 1.0).select("paciente_id").collect()}
+    assert not returned & {r["paciente_id"] for r in rows}
