@@ -3,10 +3,11 @@
 import csv
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from starmart.immunization import SOURCE_ORDER
-from starmart.plans import text_jobs
+from starmart.plans import star_jobs, text_jobs
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -67,9 +68,12 @@ def test_schema_drift(spark, case):
     assert got == drift
 
 
-def test_full_refresh_from_text_reports_six_tables(spark, sf001):
-    rows = text_jobs.full_refresh_from_text(spark, sf001).collect()
-    assert sorted(r["table_name"] for r in rows) == sorted(
-        ["vaccines", "health_institution", "category", "population_group", "patient", "immunization"]
-    )
-    assert all(r["passed"] == (r["null_rows"] == 0 and r["row_count"] > 0) for r in rows)
+def test_full_refresh_from_text_matches_reference_gates(spark, case):
+    folder, (parsed, _, _) = case
+    con = duckdb.connect()
+    cols = ", ".join(f"{c} VARCHAR" for c in SOURCE_ORDER)
+    con.execute(f"CREATE TABLE dose_feed ({cols})")
+    con.executemany(f"INSERT INTO dose_feed VALUES ({', '.join('?' for _ in SOURCE_ORDER)})", [r[2:] for r in parsed])
+    expected = [tuple(r) for r in con.execute(star_jobs.FULL_REFRESH_STAR_SQL).fetchall()]
+    got = [tuple(r) for r in text_jobs.full_refresh_from_text(spark, folder).collect()]
+    assert_same_rows(got, expected)
