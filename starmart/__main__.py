@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", help="write the result as Parquet to this new path")
     p.add_argument("--show", type=int, default=20)
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"starmart-{a.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"starmart-{a.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = find_job(a.job)(spark, a.folder)
     if a.out:
         df.write.mode("errorifexists").parquet(a.out)
