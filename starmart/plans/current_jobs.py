@@ -24,7 +24,8 @@ BATCH_LOG = "_merged_batches"
 def current_records(feed: DataFrame, allowed: list[str]) -> DataFrame:
     """Latest version of every record, with its batch and receipt time.
 
-    Ties on receipt time compare the allowlisted columns in manifest order.
+    Ties on receipt time compare the allowlisted columns in the order of
+    ``allowed`` (the jobs pass the source order).
     """
     order = [RECEIVED_AT, *allowed, BATCH]
     out = latest_versions(feed.select(RECORD_ID, *order), RECORD_ID, order)
