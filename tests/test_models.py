@@ -4,14 +4,16 @@ import unicodedata
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import models
 from starmart.plans.current_jobs import current
 
 
-def test_forecast_matches_numpy_fit(spark, sf001):
-    series = models.weekly_series(current(spark, sf001), "estabelecimento_uf")
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_forecast_matches_numpy_fit(spark, request, dataset):
+    series = models.weekly_series(current(spark, request.getfixturevalue(dataset)), "estabelecimento_uf")
     got = models.trend_forecast(series, "estabelecimento_uf", history=12, horizon=4).collect()
     rows = series.collect()
     last = max(r["week_start"] for r in rows)
@@ -42,7 +44,9 @@ def test_return_model_is_calibrated_on_training_patients(spark, sf001):
     assert 0.0 <= scored["lo"] <= scored["hi"] <= 1.0
 
 
-def test_linkage_matches_union_find(spark, tiny):
+@pytest.mark.parametrize("dataset", ["tiny", "odd"])
+def test_linkage_matches_union_find(spark, request, dataset):
+    tiny = request.getfixturevalue(dataset)
     records = current(spark, tiny)
     edges = models.link_keys(records).collect()
     ids = [r[0] for r in records.select("documento_id").collect()]
