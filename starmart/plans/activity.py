@@ -287,3 +287,65 @@ n AS (SELECT raw, upper(regexp_replace(nfc_normalize(regexp_replace(raw, '^\\s+|
   AS normalized_name FROM raw)
 SELECT normalized_name, count(*) AS variant_count, list_sort(list(raw)) AS variants FROM n
 GROUP BY normalized_name HAVING count(*) > 1"""
+
+
+def coverage_series(records: DataFrame) -> DataFrame:
+    """Per site state and week: patients first dosed and patients completing a
+    primary schedule that week, and the running totals.
+
+    Each patient counts once in each series: at the week of their earliest
+    first dose, and at the week of their earliest completing dose (second
+    dose or single dose), under the state of the site of that dose (smallest
+    state on ties, nulls last). The running totals are windows over one
+    state's weeks, bounded by the number of weeks.
+    """
+    d = _patient_doses(records)
+
+    def earliest(labels):
+        pick = F.when(
+            F.col("dose_label").isin(*labels),
+            F.struct("dose_date", F.col(SITE_STATE).isNull().alias("n"), F.col(SITE_STATE)),
+        )
+        return F.min(pick)
+
+    per = d.groupBy(PATIENT).agg(
+        earliest([FIRST_DOSE]).alias("f"), earliest([SECOND_DOSE, SINGLE_DOSE]).alias("c")
+    )
+    firsts = per.where(F.col("f").isNotNull()).select(
+        F.col(f"f.{SITE_STATE}").alias(SITE_STATE), F.trunc("f.dose_date", "week").alias("week_start"),
+        F.lit(1).alias("first"), F.lit(0).alias("completed"),
+    )
+    completes = per.where(F.col("c").isNotNull()).select(
+        F.col(f"c.{SITE_STATE}").alias(SITE_STATE), F.trunc("c.dose_date", "week").alias("week_start"),
+        F.lit(0).alias("first"), F.lit(1).alias("completed"),
+    )
+    weekly = firsts.unionByName(completes).groupBy(SITE_STATE, "week_start").agg(
+        F.sum("first").cast("bigint").alias("first_dose_patients"),
+        F.sum("completed").cast("bigint").alias("completed_patients"),
+    )
+    w = Window.partitionBy(SITE_STATE).orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.select(
+        SITE_STATE, "week_start", "first_dose_patients", "completed_patients",
+        F.sum("first_dose_patients").over(w).alias("cumulative_first_dose"),
+        F.sum("completed_patients").over(w).alias("cumulative_completed"),
+    )
+
+
+def weekly_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage_series(current(spark, folder))
+
+
+WEEKLY_COVERAGE_BY_STATE_SQL = f"""WITH {CURRENT_SQL}, {_PATIENT_DOSES},
+f AS (SELECT paciente_id, estabelecimento_uf, dose_date, row_number() OVER (PARTITION BY paciente_id
+  ORDER BY dose_date, estabelecimento_uf NULLS LAST) AS rn FROM pd WHERE dose_label = '{FIRST_DOSE}'),
+c AS (SELECT paciente_id, estabelecimento_uf, dose_date, row_number() OVER (PARTITION BY paciente_id
+  ORDER BY dose_date, estabelecimento_uf NULLS LAST) AS rn FROM pd WHERE dose_label IN ('{SECOND_DOSE}', '{SINGLE_DOSE}')),
+e AS (SELECT estabelecimento_uf, CAST(date_trunc('week', dose_date) AS DATE) AS week_start, 1 AS fi, 0 AS co
+  FROM f WHERE rn = 1
+  UNION ALL SELECT estabelecimento_uf, CAST(date_trunc('week', dose_date) AS DATE), 0, 1 FROM c WHERE rn = 1),
+g AS (SELECT estabelecimento_uf, week_start, CAST(sum(fi) AS BIGINT) AS first_dose_patients,
+  CAST(sum(co) AS BIGINT) AS completed_patients FROM e GROUP BY ALL)
+SELECT *, CAST(sum(first_dose_patients) OVER (PARTITION BY estabelecimento_uf ORDER BY week_start) AS BIGINT)
+  AS cumulative_first_dose,
+  CAST(sum(completed_patients) OVER (PARTITION BY estabelecimento_uf ORDER BY week_start) AS BIGINT)
+  AS cumulative_completed FROM g"""
