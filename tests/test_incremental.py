@@ -54,3 +54,15 @@ def test_merge_is_order_free_and_idempotent(spark, tiny, scratch):
     a = merge_batches(spark, late_first, f, allowed)
     b = merge_batches(spark, os.path.join(scratch, "b"), f, allowed)
     assert_same_rows(spark_rows(a), spark_rows(b))
+
+
+def test_bed_occupancy_upsert_in_two_steps_equals_one(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from starmart.plans.search_jobs import latest_hits, latest_hits_merge
+    from starmart.sources.parquet import upsert
+
+    responses = spark.read.parquet(f"{sf001}/search_responses.parquet")
+    upsert(spark, scratch, latest_hits(responses.where(F.col("resposta_id") % 2 == 0)), latest_hits_merge)
+    two_steps = upsert(spark, scratch, latest_hits(responses.where(F.col("resposta_id") % 2 == 1)), latest_hits_merge)
+    assert_same_rows(spark_rows(two_steps), spark_rows(latest_hits(responses)))
