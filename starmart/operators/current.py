@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,13 @@ def latest_versions(df: DataFrame, key: str, order: list[str], carry: list[str]
 
     Ties on every ordering column are broken by the ``carry`` columns, so the
     choice never depends on arrival order: merging batches in any order, or
-    one batch twice, gives the same table. The maximum is taken over one
-    struct per row, so the aggregate combines map-side before the shuffle on
-    the key.
+    one batch twice, gives the same table. Spark plans the rank filter as a
+    per-key top-1 before and after the shuffle by key, so repeated versions
+    are dropped map-side; a record has only a few versions, so no key is
+    hot. It measured faster than the equivalent max-of-struct aggregate.
     """
     carry = [c for c in (carry or []) if c not in order and c != key]
-    best = F.max(F.struct(*[F.col(f"`{c}`") for c in order + carry])).alias("__v")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"__v.`{c}`").alias(c) for c in order + carry])
+    cols = order + carry
+    w = Window.partitionBy(key).orderBy(*[F.col(f"`{c}`").desc_nulls_last() for c in cols])
+    ranked = df.select(key, *[F.col(f"`{c}`") for c in cols]).withColumn("__rank", F.row_number().over(w))
+    return ranked.where(F.col("__rank") == 1).drop("__rank")
