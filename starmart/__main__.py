@@ -1,6 +1,7 @@
 """Command line: run one named job over a folder of input tables.
 
     python -m starmart JOB INPUT_FOLDER [--out PATH] [--show N]
+    python -m starmart load-csv FEED.csv MANIFEST.json ROOT
 
 The result is written as Parquet to ``--out`` or shown. The full loads exit
 with status 2 when a quality gate fails (nothing is published then).
@@ -43,7 +44,27 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def load_csv(argv: list[str]) -> int:
+    """``load-csv CSV MANIFEST_JSON ROOT``: the gated full load from one text feed."""
+    p = argparse.ArgumentParser(prog="starmart load-csv")
+    p.add_argument("csv")
+    p.add_argument("manifest_json")
+    p.add_argument("root", help="folder for staging and the published star")
+    a = p.parse_args(argv)
+    spark = SparkSession.builder.appName("starmart-load-csv").config("spark.ui.enabled", "false").getOrCreate()
+    result = star_jobs.full_refresh_from_csv(spark, a.csv, a.manifest_json, a.root)
+    result.report.show(truncate=False)
+    if not result.passed:
+        print("quality gate failed: nothing was published", file=sys.stderr)
+        return 2
+    print(f"published {result.folder}")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "load-csv":
+        return load_csv(argv[1:])
     p = argparse.ArgumentParser(prog="starmart")
     p.add_argument("job")
     p.add_argument("folder", help="folder holding the input tables as <name>.parquet")

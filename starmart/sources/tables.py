@@ -31,3 +31,12 @@ def manifest_columns(manifest: DataFrame, column: str = "coluna") -> list[str]:
 
 def read_manifest(spark: SparkSession, folder: str) -> list[str]:
     return manifest_columns(read_table(spark, folder, "column_manifest"))
+
+
+def manifest_from_json(spark: SparkSession, path: str) -> list[str]:
+    """Allowlisted names from a JSON object that maps each column to its description.
+
+    Only the keys are used; Spark reads the object as one row whose columns
+    are the keys.
+    """
+    return spark.read.option("multiLine", True).json(path).columns

@@ -1,6 +1,7 @@
 """Golden results on a hand-built seven-row feed written as ';'-separated
 text, and on four small search responses. All values are made up for the test."""
 
+import json
 import os
 import re
 
@@ -16,7 +17,7 @@ from starmart.operators.quality import content_check, null_check
 from starmart.operators.star import build_star
 from starmart.plans import inputs
 from starmart.plans.reports import institution_vaccine_counts, supplier_vaccine_counts
-from starmart.plans.star_jobs import full_refresh
+from starmart.plans.star_jobs import full_refresh, full_refresh_from_csv
 from starmart.sources.parquet import current_folder, read_published
 from starmart.sources.search import flatten_payload
 from starmart.sources.views import INSTITUTION_VACCINE_SQL, SUPPLIER_VACCINE_SQL, query_views
@@ -212,3 +213,14 @@ def test_sql_over_views_equals_dataframe_reports(spark, sf001):
     by_sql = query_views(spark, views, SUPPLIER_VACCINE_SQL).collect()
     by_df = supplier_vaccine_counts(star["immunization"], star["vaccines"]).collect()
     assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_df]
+
+
+def test_load_from_csv_file_and_json_manifest(spark, scratch):
+    manifest = os.path.join(scratch, "columns.json")
+    with open(manifest, "w", encoding="utf-8") as f:
+        json.dump({c: f"description of {c}" for c in ALLOWED}, f)
+    csv_path = write_feed(scratch, list(ROWS.values()))
+    result = full_refresh_from_csv(spark, csv_path, manifest, os.path.join(scratch, "star"))
+    assert result.passed
+    assert {r["table_name"]: r["row_count"] for r in result.report.collect()} == {
+        "vaccines": 3, "health_institution": 4, "category": 3, "population_group": 3, "patient": 4, "immunization": 5}
