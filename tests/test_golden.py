@@ -41,7 +41,7 @@ ROWS = {
 }
 ALLOWED = HEADER.split(";")[:-1]
 
-R1 = [
+INSTITUTION_REPORT = [
     ("# Total Institution", "# Total Vaccines", 5),
     ("# Total Institution", "ALFA", 3),
     ("# Total Institution", "BETA", 2),
@@ -51,7 +51,7 @@ R1 = [
     ("POSTO A", "ALFA", 3),
     ("POSTO A", "BETA", 1),
 ]
-R2 = [
+SUPPLIER_REPORT = [
     ("# Total Supplier", "# Total Vaccines", 5),
     ("# Total Supplier", "ALFA", 3),
     ("# Total Supplier", "BETA", 2),
@@ -92,10 +92,10 @@ def test_seven_rows(spark, scratch):
     assert "extra_flag" not in staging(feed, ALLOWED, STAR.fills).columns
     assert counts(star) == {"vaccines": 3, "health_institution": 4, "category": 3, "population_group": 3,
                             "patient": 4, "immunization": 5}
-    r1 = [tuple(r) for r in institution_vaccine_counts(star["immunization"], star["health_institution"],
+    by_site = [tuple(r) for r in institution_vaccine_counts(star["immunization"], star["health_institution"],
                                                        star["vaccines"]).collect()]
-    r2 = [tuple(r) for r in supplier_vaccine_counts(star["immunization"], star["vaccines"]).collect()]
-    assert r1 == R1 and r2 == R2
+    by_supplier = [tuple(r) for r in supplier_vaccine_counts(star["immunization"], star["vaccines"]).collect()]
+    assert by_site == INSTITUTION_REPORT and by_supplier == SUPPLIER_REPORT
     for name, df in star.items():
         assert null_check(df, df.columns, 0) == (True, 0), name
         assert content_check(df)
@@ -109,9 +109,9 @@ def test_fan_out_inflates_both_totals(spark, scratch):
     _, star = star_of(spark, scratch, [*ROWS.values(), extra])
     c = counts(star)
     assert (c["vaccines"], c["patient"], c["immunization"]) == (4, 5, 6)
-    r1 = institution_vaccine_counts(star["immunization"], star["health_institution"], star["vaccines"])
-    r2 = supplier_vaccine_counts(star["immunization"], star["vaccines"])
-    assert r1.first()["TOTAL"] == 10 and r2.first()["TOTAL"] == 10
+    by_site = institution_vaccine_counts(star["immunization"], star["health_institution"], star["vaccines"])
+    by_supplier = supplier_vaccine_counts(star["immunization"], star["vaccines"])
+    assert by_site.first()["TOTAL"] == 10 and by_supplier.first()["TOTAL"] == 10
 
 
 def test_fatal_null_fails_vaccines_gate(spark, scratch):
