@@ -37,15 +37,6 @@ def to_date(c: str | Column) -> Column:
     return F.when(v.rlike(DATE_PATTERN), F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd"))
 
 
-def int_fails(c: str | Column) -> Column:
-    """True where a non-null value does not convert to int."""
-    return _col(c).isNotNull() & to_int(c).isNull()
-
-
-def date_fails(c: str | Column) -> Column:
-    return _col(c).isNotNull() & to_date(c).isNull()
-
-
 def convert(c: str | Column, type_name: str) -> Column:
     """Convert to a declared type name: 'int', 'date' or 'string'."""
     if type_name == "int":

@@ -44,7 +44,7 @@ def test_merge_is_order_free_and_idempotent(spark, tiny, scratch):
 
     from pyspark.sql import functions as F
 
-    from starmart.plans.current_jobs import merge_batches
+    from starmart.plans.current_jobs import merge_batches, read_current_state
 
     f = feed(spark, tiny)
     allowed = allowlist(spark, tiny)
@@ -54,6 +54,7 @@ def test_merge_is_order_free_and_idempotent(spark, tiny, scratch):
     a = merge_batches(spark, late_first, f, allowed)
     b = merge_batches(spark, os.path.join(scratch, "b"), f, allowed)
     assert_same_rows(spark_rows(a), spark_rows(b))
+    assert_same_rows(spark_rows(read_current_state(spark, late_first)), spark_rows(b))
 
 
 def test_bed_occupancy_upsert_in_two_steps_equals_one(spark, sf001, scratch):
