@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.convert import utc_date
 from starmart.operators.current import latest_versions
 from starmart.operators.matching import capped, keys_only, match, match_all, match_words
 from starmart.plans.activity import site_counts
@@ -81,10 +82,12 @@ def active(latest: DataFrame) -> DataFrame:
     return latest.where(~F.coalesce(F.col("excluido"), F.lit(False)))
 
 
-def occupancy(latest: DataFrame) -> DataFrame:
+def occupancy(latest: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """ICU beds, occupied beds and occupancy rate per state (and ``by`` columns)."""
+    by = by or []
     a = active(latest)
     both = F.col("leitosUti").isNotNull() & F.col("ocupadosUti").isNotNull()
-    g = a.groupBy("estadoSigla").agg(
+    g = a.groupBy("estadoSigla", *by).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("leitosUti").alias("uti_beds"),
         F.sum("ocupadosUti").alias("uti_occupied"),
@@ -92,7 +95,7 @@ def occupancy(latest: DataFrame) -> DataFrame:
         F.sum(F.when(both, F.col("leitosUti"))).alias("__den"),
     )
     rate = F.when(F.col("__den") != 0, F.col("__num") / F.col("__den"))
-    return g.select("estadoSigla", "records", "uti_beds", "uti_occupied", rate.cast("double").alias("uti_rate"))
+    return g.select("estadoSigla", *by, "records", "uti_beds", "uti_occupied", rate.cast("double").alias("uti_rate"))
 
 
 def occupancy_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,3 +200,33 @@ s AS (SELECT estabelecimento_valor, count(*) AS doses, count(DISTINCT CASE WHEN
 o AS (SELECT cnes, count(*) AS records, CAST(sum(ocupadosUti) AS BIGINT) AS uti_occupied FROM latest
   WHERE excluido IS NOT TRUE GROUP BY 1)
 SELECT cnes AS site_id, records, uti_occupied, doses, patients FROM o JOIN s ON o.cnes = s.estabelecimento_valor"""
+
+
+
+def weekly_occupancy(responses: DataFrame) -> DataFrame:
+    """ICU occupancy per state and fetch week, from each hit's latest fetch in that week.
+
+    A hit fetched several times in one week counts once, with the payload
+    ``latest_hits`` would pick within that week; excluded records are left out.
+    """
+    h = hits(responses, keep=["buscado_em"]).where(F.col("has_source")).drop("has_source")
+    h = h.withColumn("week_start", F.trunc(utc_date("buscado_em"), "week"))
+    per = latest_versions(h, ["hit_id", "week_start"], ["buscado_em", "resposta_id"], carry=PAYLOAD)
+    return occupancy(per, ["week_start"])
+
+
+def weekly_occupancy_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_occupancy(_responses(spark, folder))
+
+
+WEEKLY_OCCUPANCY_BY_STATE_SQL = f"""WITH {HITS_SQL},
+w AS (SELECT *, CAST(date_trunc('week', CAST(timezone('UTC', buscado_em) AS DATE)) AS DATE) AS week_start
+  FROM flat WHERE has_source),
+l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY hit_id, week_start
+  ORDER BY buscado_em DESC, resposta_id DESC, {", ".join(p + " DESC NULLS LAST" for p in PAYLOAD)}) AS rn FROM w)
+  WHERE rn = 1)
+SELECT estadoSigla, week_start, count(*) AS records, CAST(sum(leitosUti) AS BIGINT) AS uti_beds,
+  CAST(sum(ocupadosUti) AS BIGINT) AS uti_occupied,
+  CAST(sum(ocupadosUti) FILTER (WHERE leitosUti IS NOT NULL AND ocupadosUti IS NOT NULL) AS DOUBLE)
+  / nullif(sum(leitosUti) FILTER (WHERE leitosUti IS NOT NULL AND ocupadosUti IS NOT NULL), 0) AS uti_rate
+FROM l WHERE excluido IS NOT TRUE GROUP BY estadoSigla, week_start"""
