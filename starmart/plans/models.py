@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.convert import to_date, to_int, utc_date
 from starmart.functions.text import canonical, normalized_name, upper_trim
-from starmart.immunization import FIRST_DOSE, SECOND_DOSE
+from starmart.immunization import FIRST_DOSE, SECOND_DOSE, STAR
 from starmart.operators.clean import present_id
+from starmart.operators.lookup import join_lookup
+from starmart.operators.star import build_table
 from starmart.plans import inputs
 from starmart.plans.activity import age_band, dated
 from starmart.plans.current_jobs import current
@@ -318,3 +320,21 @@ def second_dose_reminders(spark: SparkSession, folder: str) -> DataFrame:
     """Who to remind about a second dose, ranked by the learnt return probability."""
     patients = first_dose_patients(current(spark, folder))
     return reminder_list(patients, return_model(patients))
+
+
+def with_canonical_site_names(staged: DataFrame) -> DataFrame:
+    """Staging with each site name replaced by its cluster's canonical spelling.
+
+    The spelling map has one row per (site, spelling), so it is joined as a
+    size-checked lookup.
+    """
+    site, name = "estabelecimento_valor", "estalecimento_nofantasia"
+    names = site_name_map(staged).select(site, name, "canonical_name")
+    joined = join_lookup(staged, names, [site, name], how="left")
+    return joined.withColumn(name, F.coalesce("canonical_name", F.col(name))).drop("canonical_name")
+
+
+def canonical_health_institution(spark: SparkSession, folder: str) -> DataFrame:
+    """The site dimension built after merging spellings of each site's name."""
+    staged = with_canonical_site_names(inputs.staged(spark, folder))
+    return build_table(staged, STAR.table("health_institution"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import models
+from starmart.plans import models, star_jobs
 from starmart.plans.current_jobs import current
 
 
@@ -108,3 +108,16 @@ def test_reminders_are_due_and_ranked(spark, sf001):
     patients = models.first_dose_patients(current(spark, sf001))
     returned = {r["paciente_id"] for r in patients.where(F.col("returned") == 1.0).select("paciente_id").collect()}
     assert not returned & {r["paciente_id"] for r in rows}
+
+
+def test_canonical_sites_merge_spellings_only(spark, sf001):
+    canon = models.canonical_health_institution(spark, sf001)
+    raw = star_jobs.dim_health_institution(spark, sf001)
+    assert canon.count() <= raw.count()
+    assert {r[0] for r in canon.select("id").distinct().collect()} == {r[0] for r in raw.select("id").distinct().collect()}
+    per_site = defaultdict(list)
+    for r in canon.collect():
+        raw_name = unicodedata.normalize("NFC", r["name"].strip())
+        per_site[(r["id"], r["organization"], r["state"], r["city"])].append(" ".join(raw_name.split()).upper())
+    # After merging, no two names of one site normalise alike.
+    assert all(len(v) == len(set(v)) for v in per_site.values())
