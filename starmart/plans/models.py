@@ -22,6 +22,7 @@ from starmart.operators.star import build_table
 from starmart.plans import inputs
 from starmart.plans.activity import age_band, dated
 from starmart.plans.current_jobs import current
+from starmart.plans.reports import institution_vaccine_counts
 from starmart.session import shared_dir
 
 
@@ -338,3 +339,9 @@ def canonical_health_institution(spark: SparkSession, folder: str) -> DataFrame:
     """The site dimension built after merging spellings of each site's name."""
     staged = with_canonical_site_names(inputs.staged(spark, folder))
     return build_table(staged, STAR.table("health_institution"))
+
+
+def canonical_institution_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Doses by site name and vaccine name over the canonical site dimension."""
+    s = inputs.star(spark, folder)
+    return institution_vaccine_counts(s["immunization"], canonical_health_institution(spark, folder), s["vaccines"])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import models, star_jobs
+from starmart.plans import models, reports, star_jobs
 from starmart.plans.current_jobs import current
 
 
@@ -121,3 +121,11 @@ def test_canonical_sites_merge_spellings_only(spark, sf001):
         per_site[(r["id"], r["organization"], r["state"], r["city"])].append(" ".join(raw_name.split()).upper())
     # After merging, no two names of one site normalise alike.
     assert all(len(v) == len(set(v)) for v in per_site.values())
+
+
+def test_canonical_report_keeps_grand_total_at_most(spark, sf001):
+    canon = {(r[0], r[1]): r[2] for r in models.canonical_institution_report(spark, sf001).collect()}
+    raw = {(r[0], r[1]): r[2] for r in reports.institution_vaccine_report(spark, sf001).collect()}
+    total = ("# Total Institution", "# Total Vaccines")
+    assert canon[total] <= raw[total]
+    assert sum(v for (i, k), v in canon.items() if i == total[0] and k != total[1]) == canon[total]
