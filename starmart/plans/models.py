@@ -345,3 +345,27 @@ def canonical_institution_report(spark: SparkSession, folder: str) -> DataFrame:
     """Doses by site name and vaccine name over the canonical site dimension."""
     s = inputs.star(spark, folder)
     return institution_vaccine_counts(s["immunization"], canonical_health_institution(spark, folder), s["vaccines"])
+
+
+def linkage_quality(linked: DataFrame) -> DataFrame:
+    """One row summarising a linkage: people, records, and how ids were merged.
+
+    ``several_ids`` counts people whose records carry more than one usable
+    patient id (attribute matches joined them); ``no_id`` counts people none
+    of whose records has a usable id.
+    """
+    pid = F.when(present_id("paciente_id"), F.col("paciente_id"))
+    per = linked.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct(pid).alias("ids")
+    )
+    return per.agg(
+        F.count(F.lit(1)).alias("people"),
+        F.sum("records").cast("bigint").alias("records"),
+        F.count_if(F.col("ids") > 1).alias("several_ids"),
+        F.count_if(F.col("ids") == 0).alias("no_id"),
+        F.max("records").cast("bigint").alias("largest_group"),
+    )
+
+
+def patient_linkage_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return linkage_quality(patient_record_linkage(spark, folder))

@@ -129,3 +129,11 @@ def test_canonical_report_keeps_grand_total_at_most(spark, sf001):
     total = ("# Total Institution", "# Total Vaccines")
     assert canon[total] <= raw[total]
     assert sum(v for (i, k), v in canon.items() if i == total[0] and k != total[1]) == canon[total]
+
+
+def test_linkage_quality_adds_up(spark, tiny):
+    linked = models.patient_record_linkage(spark, tiny)
+    q = models.linkage_quality(linked).first()
+    assert q["records"] == linked.count()
+    assert q["people"] == linked.select("person_id").distinct().count()
+    assert q["several_ids"] + q["no_id"] <= q["people"]
