@@ -20,26 +20,22 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared work folder named by ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a new temporary folder,
-    which is also registered as the checkpoint folder. On a cluster the
-    setting is required, because a machine-local folder is not visible to
-    every executor.
+    The setting is fixed when the session starts; a checkpoint folder set on
+    the running context counts too. A local-mode session with neither gets
+    a new temporary folder, registered as its checkpoint folder. On a
+    cluster the setting is required, because a machine-local folder is not
+    visible to every executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"Set {CHECKPOINT_KEY} to a folder on shared storage; "
             "jobs write their tables below it."
         )
-    root = tempfile.mkdtemp(prefix="starmart-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
