@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.convert import utc_date
+from starmart.functions.convert import to_date, utc_date
 from starmart.operators.current import latest_versions
 from starmart.operators.matching import capped, keys_only, match, match_all, match_words
 from starmart.plans.activity import site_counts
@@ -230,3 +230,40 @@ SELECT estadoSigla, week_start, count(*) AS records, CAST(sum(leitosUti) AS BIGI
   CAST(sum(ocupadosUti) FILTER (WHERE leitosUti IS NOT NULL AND ocupadosUti IS NOT NULL) AS DOUBLE)
   / nullif(sum(leitosUti) FILTER (WHERE leitosUti IS NOT NULL AND ocupadosUti IS NOT NULL), 0) AS uti_rate
 FROM l WHERE excluido IS NOT TRUE GROUP BY estadoSigla, week_start"""
+
+
+def doses_occupancy_lags(doses: DataFrame, occupancy_weeks: DataFrame, max_lag: int = 8) -> DataFrame:
+    """Correlation per state between weekly doses and ICU occupancy ``lag`` weeks later.
+
+    ``doses`` has (state, week_start, doses); ``occupancy_weeks`` has
+    (state, week_start, uti_rate). Both are one row per state and week, so
+    the lagged pairs are a join of two small tables on (state, week).
+    """
+    lagged = doses.select(
+        "state", "doses", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_weeks"), "week_start"
+    ).withColumn("week_start", F.date_add("week_start", F.col("lag_weeks") * 7))
+    occ = occupancy_weeks.where(F.col("uti_rate").isNotNull()).select("state", "week_start", "uti_rate")
+    pairs = lagged.join(occ, ["state", "week_start"]).withColumn("x", F.col("doses").cast("double"))
+    g = pairs.groupBy("state", "lag_weeks").agg(
+        F.count(F.lit(1)).alias("weeks"),
+        F.sum("x").alias("sx"), F.sum("uti_rate").alias("sy"),
+        F.sum(F.col("x") * F.col("uti_rate")).alias("sxy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("uti_rate") * F.col("uti_rate")).alias("syy"),
+    )
+    # Pearson correlation from sums; null when either side does not vary.
+    num = F.col("weeks") * F.col("sxy") - F.col("sx") * F.col("sy")
+    den = (F.col("weeks") * F.col("sxx") - F.col("sx") ** 2) * (F.col("weeks") * F.col("syy") - F.col("sy") ** 2)
+    r = F.when(den > 0, F.try_divide(num, F.sqrt(den)))
+    return g.select("state", F.col("lag_weeks").cast("int").alias("lag_weeks"), "weeks", r.alias("correlation"))
+
+
+def occupancy_vs_doses_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """How weekly doses in a state relate to its ICU occupancy up to eight weeks later."""
+    rec = current(spark, folder)
+    dose = to_date("vacina_dataaplicacao")
+    d = rec.where(dose.isNotNull() & (dose <= utc_date("recebido_em")) & F.col("estabelecimento_uf").isNotNull())
+    doses = d.groupBy(F.col("estabelecimento_uf").alias("state"), F.trunc(dose, "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("doses")
+    )
+    occ = weekly_occupancy(_responses(spark, folder)).withColumnRenamed("estadoSigla", "state")
+    return doses_occupancy_lags(doses, occ)

@@ -1,5 +1,6 @@
 """Learnt and iterative jobs against brute-force versions and their laws."""
 
+import datetime as dt
 import unicodedata
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import models, reports, star_jobs
 from starmart.plans.current_jobs import current
+from starmart.plans.search_jobs import doses_occupancy_lags
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
@@ -137,3 +139,24 @@ def test_linkage_quality_adds_up(spark, tiny):
     assert q["records"] == linked.count()
     assert q["people"] == linked.select("person_id").distinct().count()
     assert q["several_ids"] + q["no_id"] <= q["people"]
+
+
+def test_lagged_correlation_matches_numpy(spark):
+    # Made-up weekly series for two states.
+    base = dt.date(2021, 1, 4)
+    doses, occ = [], []
+    for s, k in [("AA", 1.0), ("BB", -0.5)]:
+        for i in range(20):
+            week = base + dt.timedelta(days=7 * i)
+            doses.append((s, week, 100 + 10 * i + (i % 3)))
+            occ.append((s, week, 0.5 + k * 0.01 * i + 0.003 * (i % 4)))
+    d = spark.createDataFrame(doses, "state string, week_start date, doses bigint")
+    o = spark.createDataFrame(occ, "state string, week_start date, uti_rate double")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in doses_occupancy_lags(d, o, max_lag=3).collect()}
+    for s in ["AA", "BB"]:
+        ds = [x[2] for x in doses if x[0] == s]
+        os_ = [x[2] for x in occ if x[0] == s]
+        for lag in range(4):
+            x, y = ds[: len(ds) - lag], os_[lag:]
+            n, c = got[(s, lag)]
+            assert n == len(x) and abs(c - np.corrcoef(x, y)[0, 1]) < 1e-9
