@@ -109,32 +109,42 @@ def _kernel(codes: np.ndarray, where: np.ndarray, marks: np.ndarray) -> np.ndarr
     return out
 
 
-def _first_choice(codes: np.ndarray, start: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Windows of the toxic texts around the run of five characters most typical of such texts."""
+def _five_runs(codes: np.ndarray) -> np.ndarray:
+    """The five characters that start at each position, as one number below 2^25."""
     n = len(codes) - 5
-    runs = np.zeros(n, np.int64)
+    runs = np.zeros(n, np.int32)
     for j in range(5):
-        runs = (runs << 5) | codes[j: n + j]
-    text = np.searchsorted(start, np.arange(n), side="right") - 1
-    order = np.lexsort((text, runs))
-    runs, text = runs[order], text[order]
-    new_run = np.r_[True, runs[1:] != runs[:-1]]
-    once = new_run | np.r_[True, text[1:] != text[:-1]]
-    group = np.cumsum(new_run) - 1
-    marked = toxic[np.minimum(text, len(toxic) - 1)] & once
-    good, all_ = np.bincount(group, marked), np.bincount(group, once)
-    odds = np.log((good + 0.1) / (all_ - good + 1.0)) * (good >= 3)
-    typical = np.full(n, -9.0)
-    typical[order] = odds[group]
+        runs <<= 5
+        runs |= codes[j: n + j]
+    return runs
+
+
+def _first_choice(codes: np.ndarray, start: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Windows of the toxic texts around the run of five characters most typical of such texts."""
+    counts = np.zeros((2, 1 << 25), np.int16)
+    for i, label in enumerate(toxic):
+        counts[int(label), np.unique(_five_runs(codes[start[i]: start[i + 1]]))] += 1
     chosen = []
     for i in np.flatnonzero(toxic):
-        part = typical[start[i]: start[i + 1]]
-        j = int(np.argmax(part)) if len(part) else 0
-        if len(part) and part[j] > 1:
+        runs = _five_runs(codes[start[i]: start[i + 1]])
+        good, other = counts[1, runs].astype(np.float64), counts[0, runs]
+        typical = np.log((good + 0.1) / (other + 1.0)) * (good >= 3)
+        j = int(np.argmax(typical))
+        if typical[j] > 1:
             chosen.append(max(start[i], start[i] + j - 1))
     return np.array(chosen, np.int64)
 
 
+def _worst_places(codes: np.ndarray, start: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's highest window sum, and the position of that window."""
+    best, top = np.zeros(len(start) - 1), np.zeros(len(start) - 1, np.int64)
+    for i in range(len(best)):
+        _, windows = worst_windows(codes[start[i]: start[i + 1] + WIDTH + 5], np.array([0, 1]), weights)
+        j = int(np.argmax(windows[: start[i + 1] - start[i]]))
+        best[i], top[i] = windows[j], start[i] + j
+    return best, top
+
+
 def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Linear support vector machine with squared hinge loss, by Newton steps."""
     x = np.c_[x, np.ones(len(x))]
@@ -173,8 +183,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = 300, rounds: int =
         y = np.r_[np.ones(len(bad)), -np.ones(len(good))]
         w = _machine(x, y, np.where(y > 0, len(y) / len(bad), len(y) / len(good)) * 0.5)
         weights = ((project @ w[:-1]) @ marks).astype(np.float32)
-        best, windows = worst_windows(codes, start, weights)
-        top = np.array([start[i] + int(np.argmax(windows[start[i]: start[i + 1]])) for i in range(len(toxic))])
+        best, top = _worst_places(codes, start, weights)
         if step < rounds - 1:
             bad = top[toxic & (best + w[-1] > -0.5)]
             good = np.unique(np.r_[good, top[clean]])
@@ -196,7 +205,7 @@ def _logistic(s: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, training: Column | None = None,
-          toxic_texts: int = 1500, clean_texts: int = 2500, longest: int = 100_000) -> ToxicityModel:
+          toxic_texts: int = 1500, clean_texts: int = 2500, longest: int = 20_000) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1; other values are ignored), and ``training``
