@@ -10,7 +10,7 @@ similarity are multiplied out:
    with more than that many columns of its own has no partner. Columns below a
    fixed hash value are enough to see this for most classes.
 3. For the rest, the ``allowed(n) + 1`` rarest columns must meet every partner.
-   Each such column is a block; rows are first compared with three pivots of
+   Each such column is a block; rows are first compared with a few pivots of
    their block, and then with rows that the pivots left in other components.
 4. A compared pair is kept when its exact overlap count reaches the bound.
 
@@ -37,6 +37,8 @@ from starmart.sources.tables import read_table
 LOW = np.uint64(1 << 62)
 #: Up to so many class ids (8 bytes each) are sent to every executor to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Members of a block with which all others are compared first.
+PIVOTS = 8
 
 
 def row_key() -> Column:
@@ -85,15 +87,15 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """(column, node, n): the rarest columns of each class, by which every partner is met."""
+    """(column, node, n, c): the rarest columns of each class, by which every partner is met. c counts columns that others have too."""
     cells = sets.select("node", "n", F.explode("columns").alias("column"))
     common = cells.groupBy("column").count().where("count > 1")
     rows = (cells.join(common, "column").groupBy("node", "n")
             .agg(F.sort_array(F.collect_list(F.struct("count", "column"))).alias("shared")))
     own = F.col("n") - F.size("shared")
     rows = rows.withColumn("take", (allowed("n", percent) + 1 - own).cast("int")).where("take > 0")
-    return rows.select("node", "n", F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("cell")).select(
-        F.col("cell.column").alias("column"), "node", "n")
+    return rows.select("node", "n", F.size("shared").alias("c"), F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("cell")).select(
+        F.col("cell.column").alias("column"), "node", "n", "c")
 
 
 def links(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
@@ -116,12 +118,13 @@ def links(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFr
     sets = keep(sets.dropDuplicates(["node"]).select("node", "n", "columns"), "sets")
     blocks = keep(_blocks(sets, percent), "blocks")
 
-    near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    # No more than the smaller count of shared columns can overlap.
+    near = f"100 * least(c, d) >= {percent} * (n + m - least(c, d))"
     pivots = blocks.groupBy("column").agg(F.array_distinct(F.array(*[
-        F.min_by(F.struct(F.col("node").alias("a"), F.col("n").alias("m")), F.xxhash64("node", F.lit(k))) for k in range(3)
+        F.min_by(F.struct(F.col("node").alias("a"), F.col("n").alias("m"), F.col("c").alias("d")), F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)
     ])).alias("pivots"))
-    first = (blocks.join(pivots, "column").select("node", "n", F.explode("pivots").alias("p"))
-             .select(F.col("p.a").alias("a"), F.col("node").alias("b"), "n", F.col("p.m").alias("m"))
+    first = (blocks.join(pivots, "column").select("node", "n", "c", F.explode("pivots").alias("p"))
+             .select(F.col("p.a").alias("a"), F.col("node").alias("b"), "n", "c", F.col("p.m").alias("m"), F.col("p.d").alias("d"))
              .where(f"a != b and {near}").select("a", "b").distinct())
     linked = keep(_overlaps(first, sets, percent), "links")
 
@@ -129,10 +132,10 @@ def links(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFr
     main = placed.groupBy("column").agg(F.min_by("root", F.xxhash64("node", F.lit(0))).alias("main"),
                                         F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     mixed = placed.join(main.select("column", "main"), "column")
-    others = mixed.where("root = main").select("column", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"), F.lit(True).alias("is_main"))
+    others = mixed.where("root = main").select("column", F.col("node").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"), F.col("root").alias("root_b"), F.lit(True).alias("is_main"))
     strays = mixed.where("root != main")
-    others = others.union(strays.select("column", "node", "n", "root", F.lit(False)))
-    rest = (strays.select("column", F.col("node").alias("a"), "n", "root").join(others, "column")
+    others = others.union(strays.select("column", "node", "n", "c", "root", F.lit(False)))
+    rest = (strays.select("column", F.col("node").alias("a"), "n", "c", "root").join(others, "column")
             .where(f"root != root_b and (is_main or a < b) and {near}").select("a", "b").distinct())
     return keep(linked.union(_overlaps(rest, sets, percent)), "all_links")
 
