@@ -53,14 +53,16 @@ def heavy_hitters(df: DataFrame, column: str, share: float, slack: float = 0.9)
 
 
 def bernoulli_sample(df: DataFrame, strata: str, fraction: float, seed: int,
-                     fractions: dict[str, float] | None = None) -> DataFrame:
+                     fractions: dict[str, float] | None = None, row: list[str] | None = None) -> DataFrame:
     """Keep each row independently with its stratum's probability.
 
     ``fractions`` overrides the probability for named strata; the others
-    (and null) use ``fraction``. The same seed and input give the same rows.
+    (and null) use ``fraction``. The same seed and input give the same rows,
+    however the input is split: a row is drawn by the hash of the columns ``row``, by default all.
     """
     p = F.lit(fraction)
     if fractions:
         lookup = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(v))])
         p = F.coalesce(F.element_at(lookup, F.col(strata)), p)
-    return df.where(F.rand(seed) < p)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *(row or df.columns)), F.lit(2**40)) / 2**40
+    return df.where(draw < p)

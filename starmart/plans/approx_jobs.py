@@ -38,5 +38,6 @@ def approx_busiest_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_sample_by_state(spark: SparkSession, folder: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """One percent of the raw feed, drawn independently within every site state."""
-    feed = inputs.feed(spark, folder).select(*SAMPLE_COLUMNS)
-    return bernoulli_sample(feed, "estabelecimento_uf", 0.01, seed)
+    place = {"__file": F.col("_metadata.file_name"), "__row": F.col("_metadata.row_index")}
+    feed = inputs.feed(spark, folder).withColumns(place).select(*SAMPLE_COLUMNS, *place)
+    return bernoulli_sample(feed, "estabelecimento_uf", 0.01, seed, row=list(place)).select(*SAMPLE_COLUMNS)

@@ -44,8 +44,9 @@ def weekly_series(records: DataFrame, group: str) -> DataFrame:
     last = counts.agg(F.max("week_start")).scalar()
     spans = counts.groupBy(group).agg(F.min("week_start").alias("first"))
     weeks = spans.select(group, F.explode(F.sequence("first", last, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    s = weeks.join(counts, [group, "week_start"], "left").fillna(0, ["doses"])
-    return s.withColumn("doses", F.col("doses").cast("bigint"))
+    counts = counts.select(F.col(group).alias("counted"), F.col("week_start").alias("week"), "doses")
+    same = F.col(group).eqNullSafe(F.col("counted")) & (F.col("week_start") == F.col("week"))
+    return weeks.join(counts, same, "left").select(group, "week_start", F.coalesce("doses", F.lit(0)).cast("bigint").alias("doses"))
 
 
 def trend_forecast(series: DataFrame, group: str, history: int = 12, horizon: int = 4) -> DataFrame:
@@ -90,8 +91,12 @@ FEATURES = ["age_band", "vacina_nome", "estabelecimento_uf", "vacina_categoria_n
 
 
 def first_dose_patients(records: DataFrame) -> DataFrame:
-    """One row per patient with a first dose: its attributes and whether a second dose followed."""
-    d = dated(records.where(present_id("paciente_id"))).withColumn("label", canonical("vacina_descricao_dose"))
+    """One row per patient with a first dose: its attributes and whether a second dose followed.
+
+    Doses dated after their receipt are typing errors and do not count.
+    """
+    d = dated(records.where(present_id("paciente_id"))).where(F.col("dose_date") <= utc_date("recebido_em"))
+    d = d.withColumn("label", canonical("vacina_descricao_dose"))
     first = F.when(
         F.col("label") == FIRST_DOSE,
         F.struct(
@@ -151,19 +156,20 @@ def second_dose_return_model(spark: SparkSession, folder: str) -> DataFrame:
 def link_keys(records: DataFrame) -> DataFrame:
     """Edges from each record to the keys that identify a person.
 
-    A usable patient id is one key; birth date, sex and residence city and
-    state together are another. Records sharing a key are the same person.
+    A usable patient id is one key; birth date, sex, residence city and state
+    and the vaccination site together are another. Without the site, strangers of
+    one large city would share a key. Records sharing a key are the same person.
     """
     birth = to_date("paciente_datanascimento")
     sex = upper_trim("paciente_enumsexobiologico")
     city, state = normalized_name("paciente_endereco_nmmunicipio"), upper_trim("paciente_endereco_uf")
-    attrs_ok = birth.isNotNull() & sex.isin("F", "M") & city.isNotNull() & state.isNotNull()
+    attrs_ok = F.col("estabelecimento_valor").isNotNull() & birth.isNotNull() & sex.isin("F", "M") & city.isNotNull() & state.isNotNull()
     by_id = records.where(present_id("paciente_id")).select(
         "documento_id", F.concat(F.lit("id:"), "paciente_id").alias("key")
     )
     by_attrs = records.where(attrs_ok).select(
         "documento_id",
-        F.concat_ws("|", F.lit("attrs"), birth.cast("string"), sex, city, state).alias("key"),
+        F.concat_ws("|", F.lit("attrs"), birth.cast("string"), sex, city, state, "estabelecimento_valor").alias("key"),
     )
     return by_id.unionByName(by_attrs).distinct()
 
@@ -173,7 +179,7 @@ def _ensure_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/starmart/_checkpoints")
 
 
-def connected_records(records: DataFrame, edges: DataFrame, max_rounds: int = 30) -> DataFrame:
+def connected_records(records: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components of records linked through shared keys.
 
     Label propagation: every record starts with its own id; each round a
@@ -181,12 +187,14 @@ def connected_records(records: DataFrame, edges: DataFrame, max_rounds: int = 30
     label of its keys. Minimums combine map-side, so a key shared by a large
     share of the records costs no more than others, and no pairs within a
     key are formed. Each round's labels are checkpointed to the shared
-    folder, which keeps the plan short and survives lost executors.
+    folder, which keeps the plan short and survives lost executors. Rounds run
+    until no label changes.
     """
     spark = records.sparkSession
     _ensure_checkpoints(spark)
     labels = records.select("documento_id", F.col("documento_id").alias("person_id")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    edges = edges.checkpoint()
+    while True:
         key_labels = edges.join(labels, "documento_id").groupBy("key").agg(F.min("person_id").alias("kl"))
         via = edges.join(key_labels, "key").groupBy("documento_id").agg(F.min("kl").alias("kl"))
         new = labels.join(via, "documento_id", "left").select(
@@ -197,8 +205,7 @@ def connected_records(records: DataFrame, edges: DataFrame, max_rounds: int = 30
         )
         labels = new
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def patient_record_linkage(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,23 +74,6 @@ def state_city_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return state_city_counts(s["immunization"], s["health_institution"])
 
 
-INSTITUTION_VACCINE_REPORT_SQL = "WITH " + inputs.STAR_SQL + """
-SELECT CASE WHEN GROUPING(h.name) = 1 THEN '# Total Institution' ELSE h.name END AS Institution,
-       CASE WHEN GROUPING(v.name) = 1 THEN '# Total Vaccines' ELSE v.name END AS Vaccine,
-       count(*) AS TOTAL
-FROM immunization f
-JOIN health_institution h ON f.health_institution_id = h.id
-JOIN vaccines v ON f.vaccines_id = v.id
-GROUP BY CUBE (h.name, v.name)"""
-
-SUPPLIER_VACCINE_REPORT_SQL = "WITH " + inputs.STAR_SQL + """
-SELECT CASE WHEN GROUPING(v.supplier) = 1 THEN '# Total Supplier' ELSE v.supplier END AS Supplier,
-       CASE WHEN GROUPING(v.name) = 1 THEN '# Total Vaccines' ELSE v.name END AS Vaccine,
-       count(*) AS TOTAL
-FROM immunization f
-JOIN vaccines v ON f.vaccines_id = v.id
-GROUP BY CUBE (v.supplier, v.name)"""
-
 STATE_DOSE_CUBE_REPORT_SQL = "WITH " + inputs.STAR_SQL + """
 SELECT CASE WHEN GROUPING(h.state) = 1 THEN '# Total State' ELSE h.state END AS State,
        CASE WHEN GROUPING(f.vaccines_dose) = 1 THEN '# Total Dose' ELSE f.vaccines_dose END AS Dose,

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookup import join_lookup
 
-# One field: a quoted run (ending at ';' or the line end) or plain text up to ';'.
-FIELD_PATTERN = r'(?<=^|;)("(?:[^"]|"")*"(?=;|$)|[^;]*)'
 BOM = "\ufeff"
 
 
@@ -30,14 +28,29 @@ def clean_lines(lines: DataFrame, file: str = "arquivo", number: str = "linha",
 def raw_fields(text: str | Column) -> Column:
     """The line's fields as written, quotes included."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)
+    odd = lambda piece: F.length(F.replace(piece, F.lit('"'), F.lit('""'))) % 2 != F.length(piece) % 2
+    start = F.struct(F.array().cast("array<string>").alias("done"), F.lit(None).cast("string").alias("open"))
+
+    def take(state: Column, piece: Column) -> Column:
+        """Add a piece between semicolons to the open quoted field, or let it stand for itself."""
+        field = F.coalesce(F.concat(state["open"], F.lit(";"), piece), piece)
+        stays_open = F.when(state["open"].isNull(), piece.startswith('"') & odd(piece)).otherwise(~odd(piece))
+        return F.struct(F.when(stays_open, state["done"]).otherwise(F.array_append(state["done"], field)).alias("done"),
+                        F.when(stays_open, field).alias("open"))
+
+    return F.aggregate(F.split(c, ";", -1), start, take, lambda s: F.when(
+        s["open"].isNull(), s["done"]).otherwise(F.array_append(s["done"], s["open"])))
 
 
 def unquote(field: Column) -> Column:
-    """Outer quotes removed and doubled quotes made single; empty becomes null."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(field)
+    """Outer quotes removed and doubled quotes made single; empty becomes null.
+
+    Text after the closing quote stays; a field whose quote never closes is kept as written.
+    """
+    rest = F.substring_index(field, '"', -1)
+    quoted = field.startswith('"') & (F.length(F.regexp_replace(field, '[^"]', "")) % 2 == 0)
+    inner = F.substring(field, F.lit(2), F.length(field) - F.length(rest) - 2)
+    value = F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
     return F.when(value != "", value)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +58,20 @@ def publish(spark: SparkSession, root: str, run_folder: str, tables: dict[str, D
     return run_folder
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path. Every other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def current_folder(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest publication below ``root``, or None."""
-    try:
-        log = spark.read.parquet(f"{root}/{LOG}")
-    except Exception:
+    log = read_if_there(spark, f"{root}/{LOG}")
+    if log is None:
         return None
     row = log.orderBy(F.col("published_at").desc(), F.col("folder").desc()).select("folder").first()
     return row["folder"] if row else None

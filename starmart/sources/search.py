@@ -37,7 +37,6 @@ BODY_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -47,20 +46,26 @@ PAYLOAD = [
 HIT_COLUMNS = ["resposta_id", "hit_id", *PAYLOAD]
 
 
+def is_json(body: Column) -> Column:
+    """Whether the text is exactly one JSON value. Repeated keys are allowed; text after the value is not."""
+    inside = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt_record string")
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.coalesce(inside["_corrupt_record"].isNull() & (F.size(alone) == 1), F.lit(False)) & body.isNotNull()
+
+
 def parsed(responses: DataFrame, body: str = "corpo") -> DataFrame:
-    """Responses with the hits array ``hits``, the error field ``error`` and ``valid``.
+    """Responses with the hits array ``hits``, ``error``, whether it has a field of that name, and ``valid``.
 
     ``valid`` tells whether the body is one JSON value; the hits are read with
     the fixed schema. A body whose ``hits.hits`` is missing or not an array
-    has null hits. (Reading the hits through a variant parses once but
-    measured about twice as slow as the JSON reader here.)
+    has null hits.
     """
     j = F.from_json(F.col(body), BODY_SCHEMA)
     return responses.withColumn("__j", j).select(
         "*",
-        F.try_parse_json(F.col(body)).isNotNull().alias("valid"),
+        is_json(F.col(body)).alias("valid"),
         F.col("__j.hits.hits").alias("hits"),
-        F.col("__j.error").alias("error"),
+        F.coalesce(F.array_contains(F.json_object_keys(F.col(body)), "error"), F.lit(False)).alias("error"),
     ).drop("__j")
 
 
@@ -105,7 +110,7 @@ def flatten_payload(responses: DataFrame, payload: T.StructType, body: str = "co
     keep = keep or []
     hit = T.ArrayType(T.StructType([T.StructField("_id", T.StringType()), T.StructField("_source", payload)]))
     schema = T.StructType([T.StructField("hits", T.StructType([T.StructField("hits", hit)]))])
-    valid = responses.where(F.try_parse_json(F.col(body)).isNotNull())
+    valid = responses.where(is_json(F.col(body)))
     h = valid.select(*keep, F.explode(F.from_json(F.col(body), schema)["hits"]["hits"]).alias("__h"))
     return h.select(*keep, F.col("__h._id").alias("_id"), *[F.col(f"__h._source.{f.name}").alias(f.name)
                                                             for f in payload.fields])
@@ -123,7 +128,7 @@ def quarantine(responses: DataFrame) -> DataFrame:
     p = parsed(responses)
     reason = (
         F.when(~F.col("valid"), "unparsable")
-        .when(F.col("error").isNotNull() | (F.col("status_http") != 200), "error")
+        .when(F.col("error") | (F.col("status_http") != 200), "error")
         .when(F.col("hits").isNull(), "no_hits")
     )
     return p.select("resposta_id", "status_http", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()

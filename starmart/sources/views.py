@@ -14,28 +14,3 @@ def query_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> D
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
-
-
-# Spark SQL over the views vaccines, health_institution and immunization:
-# doses by site name and vaccine name with labelled subtotals.
-INSTITUTION_VACCINE_SQL = """
-SELECT CASE WHEN GROUPING(h.name) = 1 THEN '# Total Institution' ELSE h.name END AS Institution,
-       CASE WHEN GROUPING(v.name) = 1 THEN '# Total Vaccines' ELSE v.name END AS Vaccine,
-       COUNT(*) AS TOTAL
-FROM immunization f
-JOIN health_institution h ON f.health_institution_id = h.id
-JOIN vaccines v ON f.vaccines_id = v.id
-GROUP BY CUBE (h.name, v.name)
-ORDER BY Institution, TOTAL DESC, Vaccine
-"""
-
-# Spark SQL over the views vaccines and immunization: doses by supplier and vaccine name.
-SUPPLIER_VACCINE_SQL = """
-SELECT CASE WHEN GROUPING(v.supplier) = 1 THEN '# Total Supplier' ELSE v.supplier END AS Supplier,
-       CASE WHEN GROUPING(v.name) = 1 THEN '# Total Vaccines' ELSE v.name END AS Vaccine,
-       COUNT(*) AS TOTAL
-FROM immunization f
-JOIN vaccines v ON f.vaccines_id = v.id
-GROUP BY CUBE (v.supplier, v.name)
-ORDER BY Supplier, TOTAL DESC, Vaccine
-"""

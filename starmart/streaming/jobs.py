@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,32 @@ from starmart.functions.convert import to_date, utc_date
 from starmart.immunization import STAR
 from starmart.operators.clean import staging
 from starmart.plans import inputs
-from starmart.session import run_path
-from starmart.sources.parquet import current_folder, publish
+from starmart.session import run_path, work_path
+from starmart.sources.parquet import current_folder, publish, read_if_there
 from starmart.sources.search import flatten
 from starmart.sources.tables import read_table
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``name`` (or ``name``/*) landing in ``folder``.
+    """Stream the table ``name`` in ``folder``, which is one Parquet file or a folder of part files.
 
     The schema is fixed from the files already there, never inferred per run.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+
+
+def progress_root(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` keeps its output and progress for one input folder, so that a later run resumes."""
+    return work_path(spark, job, hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
+
+
+def written(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
+    """What ``stream`` has written to ``path``; no rows if it has written nothing yet."""
+    found = read_if_there(spark, path)
+    return spark.createDataFrame([], stream.schema) if found is None else found
 
 
 def landing_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -69,11 +80,11 @@ def run_fact_stream(spark: SparkSession, source: DataFrame, allowed: list[str],
         .start()
     )
     _run(q)
-    return source.sparkSession.read.parquet(f"{root}/fact")
+    return written(spark, fact_stream(source, allowed), f"{root}/fact")
 
 
 def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_path(spark, "stream_fact")
+    root = progress_root(spark, "stream_fact", folder)
     return run_fact_stream(spark, file_stream(spark, folder, "dose_feed"), inputs.allowlist(spark, folder), root)
 
 
@@ -112,7 +123,7 @@ def run_daily_counts(spark: SparkSession, source: DataFrame, root: str) -> DataF
 
 
 def stream_daily_doses(spark: SparkSession, folder: str) -> DataFrame:
-    return run_daily_counts(spark, file_stream(spark, folder, "dose_feed"), run_path(spark, "stream_daily"))
+    return run_daily_counts(spark, file_stream(spark, folder, "dose_feed"), progress_root(spark, "stream_daily", folder))
 
 
 def closed_daily_counts(feed_stream: DataFrame, lateness: str = "14 days") -> DataFrame:
@@ -147,7 +158,7 @@ def run_closed_daily_counts(spark: SparkSession, source: DataFrame, root: str, l
         .start()
     )
     _run(q)
-    return spark.read.parquet(f"{root}/closed_days")
+    return written(spark, closed_daily_counts(source, lateness), f"{root}/closed_days")
 
 
 def stream_daily_doses_watermark(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +179,8 @@ def run_flatten_stream(spark: SparkSession, source: DataFrame, root: str) -> Dat
         .start()
     )
     _run(q)
-    return spark.read.parquet(f"{root}/hits")
+    return written(spark, flatten(source), f"{root}/hits")
 
 
 def stream_flatten_search(spark: SparkSession, folder: str) -> DataFrame:
-    return run_flatten_stream(spark, file_stream(spark, folder, "search_responses"), run_path(spark, "stream_hits"))
+    return run_flatten_stream(spark, file_stream(spark, folder, "search_responses"), progress_root(spark, "stream_hits", folder))

@@ -3,6 +3,7 @@ text, and on four small search responses. All values are made up for the test.""
 
 import json
 import os
+from collections import Counter
 import re
 
 import pytest
@@ -20,7 +21,7 @@ from starmart.plans.reports import institution_vaccine_counts, supplier_vaccine_
 from starmart.plans.star_jobs import full_refresh, full_refresh_from_csv
 from starmart.sources.parquet import current_folder, read_published
 from starmart.sources.search import flatten_payload
-from starmart.sources.views import INSTITUTION_VACCINE_SQL, SUPPLIER_VACCINE_SQL, query_views
+from starmart.sources.views import query_views
 from starmart.sources.tables import read_csv
 
 HEADER = (
@@ -204,15 +205,33 @@ def test_search_fixture(spark):
     assert [r["_id"] for r in match_words(flat, "city", "luís").collect()] == ["2"]
 
 
-def test_sql_over_views_equals_dataframe_reports(spark, sf001):
+def counted(pairs, first, second):
+    """Every pair with both, one or neither of its parts replaced by a total label, counted."""
+    return Counter(t for a, b in pairs for t in ((a, b), (a, second), (first, b), (first, second)))
+
+
+def test_reports_equal_counts_by_hand(spark, sf001):
     star = inputs.star(spark, sf001)
-    views = {k: star[k] for k in ("vaccines", "health_institution", "immunization")}
-    by_sql = query_views(spark, views, INSTITUTION_VACCINE_SQL).collect()
-    by_df = institution_vaccine_counts(star["immunization"], star["health_institution"], star["vaccines"]).collect()
-    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_df]
-    by_sql = query_views(spark, views, SUPPLIER_VACCINE_SQL).collect()
-    by_df = supplier_vaccine_counts(star["immunization"], star["vaccines"]).collect()
-    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_df]
+    sites, vaccines = (star[k].collect() for k in ("health_institution", "vaccines"))
+    named, bought, placed = {}, {}, {}
+    for v in vaccines:
+        named.setdefault(v["id"], []).append(v["name"])
+        bought.setdefault(v["id"], []).append((v["supplier"], v["name"]))
+    for h in sites:
+        placed.setdefault(h["id"], []).append(h["name"])
+    by_site, by_supplier = [], []
+    for f in star["immunization"].select("health_institution_id", "vaccines_id").collect():
+        by_supplier += bought.get(f["vaccines_id"], [])
+        by_site += [(h, v) for h in placed.get(f["health_institution_id"], []) for v in named.get(f["vaccines_id"], [])]
+    found = institution_vaccine_counts(star["immunization"], star["health_institution"], star["vaccines"]).collect()
+    assert {(r[0], r[1]): r[2] for r in found} == counted(by_site, "# Total Institution", "# Total Vaccines")
+    found = supplier_vaccine_counts(star["immunization"], star["vaccines"]).collect()
+    assert {(r[0], r[1]): r[2] for r in found} == counted(by_supplier, "# Total Supplier", "# Total Vaccines")
+
+
+def test_views_can_be_queried_by_name(spark):
+    doses = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "n int, site string")
+    assert [tuple(r) for r in query_views(spark, {"doses": doses}, "SELECT site, sum(n) FROM doses GROUP BY site ORDER BY site").collect()] == [("a", 3), ("b", 3)]
 
 
 def test_load_from_csv_file_and_json_manifest(spark, scratch):
