@@ -105,7 +105,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     best = np.zeros(len(a))
     for i in range(len(a)):
         both = np.bitwise_count(a[i] & b).sum(1, dtype=np.int64)
-        chance = size_a[i] * size_b / BITS
+        share = size_b / BITS
+        # The best of several filters agrees by chance in more bits than one does on average.
+        chance = size_a[i] * share + np.sqrt(2 * np.log(len(b)) * size_a[i] * share * (1 - share))
         best[i] = ((both - chance) / np.maximum(np.minimum(size_a[i], size_b) - chance, 1)).max()
     return float(np.clip(np.average(best, weights=size_a), 0, 1))
 
@@ -136,7 +138,7 @@ def in_order_with_next(docs: DataFrame, per_part: int = 2000) -> DataFrame:
     """
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), F.col("doc_id").cast("long"), "text")
     parts = max(1, keyed.count() // per_part)
-    cuts = keyed.agg(F.percentile_approx(F.col("id").cast("double"), [i / parts for i in range(1, parts)] or [0.5])).first()[0] or []
+    cuts = keyed.agg(F.percentile_approx(F.col("id").cast("double"), [i / parts for i in range(1, parts)] or [0.5])).first()[0] or [0.0]
     splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="place", outputCol="part").transform(
         keyed.withColumn("place", F.col("id").cast("double"))).drop("place")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from starmart.session import run_path
 from starmart.sources.parquet import stage
 
-#: A range of the lowest level spans 2^16 bytes, and one of each level above 16 times as many.
-LOWEST, FAN = 16, 4
-LEVELS = 7
+#: A range of the lowest level spans 2^16 bytes, and one of each level above 256 times as many.
+LOWEST, FAN = 16, 8
+LEVELS = 4
 
 
 def warc_records(pages: DataFrame, per_file: int = 1000) -> DataFrame:
@@ -41,20 +41,18 @@ def _digest(rows: Column) -> Column:
     return F.sha2(F.array_join(F.transform(F.sort_array(rows), lambda r: F.concat_ws(":", r.place, r.hash)), ","), 256)
 
 
-def hash_tree(records: DataFrame) -> DataFrame:
-    """(file, level, place, hash) of every node; level 0 holds the records, by offset, and the last level the roots.
+def hash_tree(records: DataFrame) -> list[DataFrame]:
+    """(file, place, hash) of every node by level; level 0 holds the records, by offset, and the last level the roots.
 
     Equal rows at one offset count once. A range of the lowest level holds at most 65,536 offsets.
     """
     leaf = F.sha2(F.concat_ws(":", "length", F.sha2(F.coalesce(F.col("content").cast("binary"), F.lit(b"")), 256)), 256)
-    level = stage(records.select("file", F.lit(0).alias("level"), F.col("offset").alias("place"), leaf.alias("hash")).distinct(),
-                  run_path(records.sparkSession, "fixity_leaves"))
-    tree = level
+    keep = lambda df: stage(df, run_path(records.sparkSession, "fixity_tree"))
+    tree = [keep(records.select("file", F.col("offset").alias("place"), leaf.alias("hash")).distinct())]
     for n in range(1, LEVELS + 1):
         up = F.lit(0).cast("long") if n == LEVELS else F.shiftright("place", LOWEST if n == 1 else FAN)
-        level = level.groupBy("file", up.alias("up")).agg(_digest(F.collect_list(F.struct("place", "hash"))).alias("hash")).select(
-            "file", F.lit(n).alias("level"), F.col("up").alias("place"), "hash")
-        tree = tree.union(level)
+        nodes = tree[-1].groupBy("file", up.alias("up")).agg(_digest(F.collect_list(F.struct("place", "hash"))).alias("hash"))
+        tree.append(keep(nodes.select("file", F.col("up").alias("place"), "hash")))
     return tree
 
 
@@ -68,16 +66,16 @@ def fixity_audit(copy: DataFrame, other: DataFrame) -> DataFrame:
     """
     spark = copy.sparkSession
     known = lambda df: df.where("file is not null and offset is not null")
-    a, b = (stage(hash_tree(known(df)), run_path(spark, "fixity_tree")) for df in (copy, other))
+    a, b = (hash_tree(known(df)) for df in (copy, other))
     differ = None
     for n in range(LEVELS, -1, -1):
-        left, right = (t.where(F.col("level") == n).select("file", "place", F.col("hash").alias(name))
+        left, right = (t[n].select("file", "place", F.col("hash").alias(name))
                        for t, name in ((a, "hash"), (b, "other_hash")))
         if differ is not None:
             up = F.lit(0).cast("long") if n == LEVELS - 1 else F.shiftright("place", LOWEST if n == 0 else FAN)
             left, right = (x.withColumn("up", up).join(differ, ["file", "up"], "left_semi").drop("up") for x in (left, right))
         pairs = left.join(right, ["file", "place"], "full").where(~F.col("hash").eqNullSafe(F.col("other_hash")))
         if n:
-            differ = pairs.select("file", F.col("place").alias("up")).distinct()
+            differ = stage(pairs.select("file", F.col("place").alias("up")).distinct(), run_path(spark, "fixity_differences"))
     fault = F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "extra").otherwise("damaged")
     return pairs.select("file", F.col("place").alias("offset"), fault.alias("fault"), "hash", "other_hash")

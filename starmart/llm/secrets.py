@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import byte_chunks
@@ -179,9 +179,9 @@ def learn_formats(docs: DataFrame, per_kind: int = 400) -> tuple[Automaton, Auto
 
     found = docs.select("text").mapInArrow(rows, "kind long, mark string, word string").distinct()
     words: dict[bool, list[str]] = {True: [], False: []}
-    for kind in range(4):
-        sample = found.where(F.col("kind") == kind)
-        words[kind < 3] += [r["word"] for r in sample.orderBy("mark").limit(per_kind).collect()]
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("mark", "word"))
+    for row in found.withColumn("place", place).where(F.col("place") <= per_kind).orderBy("kind", "place").collect():
+        words[row["kind"] < 3].append(row["word"])
     return (infer(words[True]), infer(words[False])) if words[True] and words[False] else None
 
 
