@@ -31,7 +31,7 @@ LENGTH, END = 4096, 2
 #: Documents in one index at a time, and ids that a shard holds on average.
 INDEXED, SHARD_IDS = 1000, 4_000_000
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: A document is looked up by so many of its weightiest terms.
 QUERY_TERMS = 12
 
