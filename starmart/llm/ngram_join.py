@@ -87,15 +87,19 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """(column, node, n, c): the rarest columns of each class, by which every partner is met. c counts columns that others have too."""
+    """(column, node, n, c): the rarest columns of each class, by which every partner is met.
+
+    Columns are in one order for all classes, by frequency. c counts a class's columns from this one on that
+    others have too: the most that it can share with a partner whom it first meets here.
+    """
     cells = sets.select("node", "n", F.explode("columns").alias("column"))
     common = cells.groupBy("column").count().where("count > 1")
     rows = (cells.join(common, "column").groupBy("node", "n")
             .agg(F.sort_array(F.collect_list(F.struct("count", "column"))).alias("shared")))
     own = F.col("n") - F.size("shared")
     rows = rows.withColumn("take", (allowed("n", percent) + 1 - own).cast("int")).where("take > 0")
-    return rows.select("node", "n", F.size("shared").alias("c"), F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("cell")).select(
-        F.col("cell.column").alias("column"), "node", "n", "c")
+    return rows.select("node", "n", F.size("shared").alias("all"), F.posexplode(F.slice("shared", F.lit(1), F.col("take"))).alias("pos", "cell")).select(
+        F.col("cell.column").alias("column"), "node", "n", (F.col("all") - F.col("pos")).alias("c"))
 
 
 def links(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
@@ -118,7 +122,7 @@ def links(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFr
     sets = keep(sets.dropDuplicates(["node"]).select("node", "n", "columns"), "sets")
     blocks = keep(_blocks(sets, percent), "blocks")
 
-    # No more than the smaller count of shared columns can overlap.
+    # Where two classes first meet, no more than the smaller count of remaining columns can overlap.
     near = f"100 * least(c, d) >= {percent} * (n + m - least(c, d))"
     pivots = blocks.groupBy("column").agg(F.array_distinct(F.array(*[
         F.min_by(F.struct(F.col("node").alias("a"), F.col("n").alias("m"), F.col("c").alias("d")), F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)
