@@ -11,8 +11,11 @@ similarity are multiplied out:
    fixed hash value are enough to see this for most classes.
 3. For the rest, the ``allowed(n) + 1`` rarest columns must meet every partner.
    Each such column is a block; rows are first compared with a few pivots of
-   their block, and then with rows that the pivots left in other components.
-4. A compared pair is kept when its exact overlap count reaches the bound.
+   their block.
+4. Blocks that the pivots left in several components are multiplied in tiles, which
+   count the overlaps of their rows and keep pairs whose count reaches the bound.
+   A family of texts that are all slightly too different to be linked costs the square
+   of its size here, in counting only: no row is made for a pair below the bound.
 
 Columns are 64-bit hashes; different n-grams of one document pair get the same
 hash with a chance of about one in 10^13.
@@ -39,6 +42,8 @@ LOW = np.uint64(1 << 62)
 BROADCAST_IDS = 2_000_000
 #: Members of a block with which all others are compared first.
 PIVOTS = 8
+#: Cells (8 bytes each) on each side of a tile of the matrix product; one longer text may exceed it.
+TILE = 100_000
 
 
 def row_key() -> Column:
@@ -102,6 +107,56 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
         F.col("cell.column").alias("column"), "node", "n", (F.col("all") - F.col("pos")).alias("c"))
 
 
+def _tile(percent: int):
+    """Multiply one tile of the matrix: its left rows with its right rows, which may be the same."""
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        node, root, left, right = (tile[c].to_numpy() for c in ("node", "root", "left", "right"))
+        lists = tile["columns"].combine_chunks()
+        cells, n = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        ends = np.cumsum(np.r_[0, n])
+        owner = np.repeat(np.arange(len(n)), n)
+        theirs = right[owner]
+        order = np.argsort(cells[theirs], kind="stable")
+        columns, owners = cells[theirs][order], owner[theirs][order]
+        found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
+        for i in np.flatnonzero(left):
+            mine = cells[ends[i]: ends[i + 1]]
+            first = np.searchsorted(columns, mine)
+            many = np.searchsorted(columns, mine, "right") - first
+            at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+            shared = np.bincount(owners[at], minlength=len(n))
+            near = np.flatnonzero((100 * shared >= percent * (n[i] + n - shared)) & (root != root[i]))
+            # One link to each component is enough to join it.
+            near = near[np.unique(root[near], return_index=True)[1]]
+            found.append(np.stack([np.full(len(near), node[i]), node[near]], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return multiply
+
+
+def _products(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes that meet in a block of ``placed`` and have different roots.
+
+    Blocks with the same first member are multiplied together, as they mostly hold the same classes. Rows outside the
+    first member's component are multiplied with all rows. The work is cut into tiles of about ``TILE`` cells a side.
+    """
+    mixed = placed.groupBy("column").agg(
+        F.min_by(F.struct(F.col("node").alias("family"), F.col("root").alias("main")), F.xxhash64("node")).alias("first"),
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("column", "first.*")
+    members = placed.join(mixed, "column").select("family", "main", "node", "root", "n").distinct()
+    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / TILE).alias("parts"))
+    tiles = (members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("stray", F.expr("root != main"))
+             .withColumn("tile", F.explode(F.expr("""array_distinct(concat(
+                 transform(sequence(0L, parts - 1), i -> struct(i as x, part as y)),
+                 if(stray, transform(sequence(0L, parts - 1), i -> struct(part as x, i as y)), array())))"""))))
+    rows = tiles.join(sets.select("node", "columns"), "node").select(
+        "family", "tile", "node", "root", F.expr("stray and part = tile.x").alias("left"), F.expr("part = tile.y").alias("right"), "columns")
+    return rows.groupBy("family", "tile").applyInArrow(_tile(percent), "a long, b long")
+
+
 def links(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links between classes of ``table`` that join every pair of similar classes.
 
@@ -133,15 +188,7 @@ def links(docs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFr
     linked = keep(_overlaps(first, sets, percent), "links")
 
     placed = keep(blocks.join(connected(linked), "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
-    main = placed.groupBy("column").agg(F.min_by("root", F.xxhash64("node", F.lit(0))).alias("main"),
-                                        F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    mixed = placed.join(main.select("column", "main"), "column")
-    others = mixed.where("root = main").select("column", F.col("node").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"), F.col("root").alias("root_b"), F.lit(True).alias("is_main"))
-    strays = mixed.where("root != main")
-    others = others.union(strays.select("column", "node", "n", "c", "root", F.lit(False)))
-    rest = (strays.select("column", F.col("node").alias("a"), "n", "c", "root").join(others, "column")
-            .where(f"root != root_b and (is_main or a < b) and {near}").select("a", "b").distinct())
-    return keep(linked.union(_overlaps(rest, sets, percent)), "all_links")
+    return keep(linked.union(_products(placed, sets, percent)), "all_links")
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
