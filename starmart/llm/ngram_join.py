@@ -112,7 +112,7 @@ def _tile(percent: int):
 
     def multiply(tile: pa.Table) -> pa.Table:
         tile = tile.combine_chunks()
-        node, root, left, right = (tile[c].to_numpy() for c in ("node", "root", "left", "right"))
+        node, root, left, right = (tile[c].to_numpy().copy() for c in ("node", "root", "left", "right"))
         lists = tile["columns"].combine_chunks()
         cells, n = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
         ends = np.cumsum(np.r_[0, n])
@@ -128,8 +128,10 @@ def _tile(percent: int):
             at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
             shared = np.bincount(owners[at], minlength=len(n))
             near = np.flatnonzero((100 * shared >= percent * (n[i] + n - shared)) & (root != root[i]))
-            # One link to each component is enough to join it.
-            near = near[np.unique(root[near], return_index=True)[1]]
+            # One link to each component is enough to join it; from then on it counts as the same one.
+            others, first = np.unique(root[near], return_index=True)
+            near = near[first]
+            root[np.isin(root, others)] = root[i]
             found.append(np.stack([np.full(len(near), node[i]), node[near]], axis=1))
         pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
