@@ -14,6 +14,8 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.parquet import read_if_there
+
 LOADED = "_loaded_batches"
 
 
@@ -52,14 +54,6 @@ def unseen(new: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame
     return fresh.unionByName(anti_join_null_safe(maybe, matches, columns))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def append_batches(
     spark: SparkSession,
     root: str,
@@ -81,14 +75,16 @@ def append_batches(
     """
     table, log = f"{root}/table.parquet", f"{root}/{LOADED}"
     pending = feed if batch_values is None else feed.where(F.col(batch).isin(batch_values))
-    if _exists(spark, log):
-        pending = pending.join(spark.read.parquet(log), batch, "left_anti")
+    loaded = read_if_there(spark, log)
+    if loaded is not None:
+        pending = pending.join(loaded, batch, "left_anti")
     # One row per batch: bounded by the number of weekly loads.
     batches = [r[batch] for r in pending.select(batch).distinct().collect()]
     if batches:
         new = first_batch_rows(to_rows(pending), columns, batch).withColumn(ROW_HASH, row_hash(columns))
-        if _exists(spark, table):
-            new = unseen(new, spark.read.parquet(table), columns)
+        existing = read_if_there(spark, table)
+        if existing is not None:
+            new = unseen(new, existing, columns)
         new.write.mode("append").parquet(table)
         spark.createDataFrame([(b,) for b in batches], f"{batch} int").write.mode("append").parquet(log)
     return spark.read.parquet(table).drop(ROW_HASH)

@@ -15,11 +15,9 @@ from starmart.operators.clean import staging
 from starmart.operators.current import latest_versions
 from starmart.operators.star import build_table
 from starmart.plans import inputs
-from starmart.session import new_run_id, run_path
+from starmart.session import new_run_id, progress_root
 from starmart.sources.parquet import current_folder, publish
 
-BATCH_LOG = "_merged_batches"
-
 
 def current_records(feed: DataFrame, allowed: list[str]) -> DataFrame:
     """Latest version of every record, with its batch and receipt time.
@@ -41,32 +39,31 @@ def merge_batches(spark: SparkSession, root: str, feed: DataFrame, allowed: list
     """Merge the feed's not-yet-merged batches into the current-state table.
 
     The table below ``root`` is versioned: each merge writes a new version
-    and records the batches it merged. Batches already recorded are skipped,
-    so a replay merges nothing. Merging several pending batches in one pass
+    together with the list of all batches in it, and one log entry makes both
+    current. Those batches are skipped later, so a replay merges nothing, and a
+    merge that stops part-way leaves no trace and runs again. Merging several pending batches in one pass
     equals merging them one at a time, because the latest-version rule is
     associative, commutative and idempotent.
     """
     folder = current_folder(spark, root)
     state = spark.read.parquet(f"{folder}/current.parquet") if folder else None
-    pending = feed
+    pending, batches = feed, feed.select(BATCH).distinct()
     if folder:
-        pending = feed.join(spark.read.parquet(f"{root}/{BATCH_LOG}"), BATCH, "left_anti")
-    # One row per batch: bounded by the number of weekly loads.
-    batches = [r[BATCH] for r in pending.select(BATCH).distinct().collect()]
-    if not batches:
+        merged = spark.read.parquet(f"{folder}/batches.parquet")
+        pending, batches = feed.join(merged, BATCH, "left_anti"), batches.union(merged).distinct()
+    if pending.isEmpty():
         return state if state is not None else current_records(feed.limit(0), allowed)
     incoming = current_records(pending, allowed)
     result = incoming if state is None else current_records(state.unionByName(incoming), allowed)
     version = f"{root}/versions/{new_run_id()}"
-    publish(spark, root, version, {"current": result})
-    spark.createDataFrame([(b,) for b in batches], f"{BATCH} int").write.mode("append").parquet(f"{root}/{BATCH_LOG}")
+    publish(spark, root, version, {"current": result, "batches": batches})
     return spark.read.parquet(f"{version}/current.parquet")
 
 
 def merge_dose_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert every batch of the feed into a fresh current-state table."""
+    """Upsert the feed's new batches into its current-state table."""
     return merge_batches(
-        spark, run_path(spark, "current_records"), inputs.feed(spark, folder), inputs.allowlist(spark, folder)
+        spark, progress_root(spark, "current_records", folder), inputs.feed(spark, folder), inputs.allowlist(spark, folder)
     )
 
 

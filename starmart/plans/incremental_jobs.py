@@ -9,7 +9,7 @@ from starmart.immunization import BATCH, STAR
 from starmart.operators.clean import staging
 from starmart.operators.incremental import append_batches, batch_series
 from starmart.plans import inputs
-from starmart.session import run_path
+from starmart.session import progress_root
 from starmart.spec import TableSpec
 
 
@@ -31,9 +31,9 @@ def incremental_load(spark: SparkSession, root: str, feed: DataFrame, allowed: l
 
 
 def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the fact batch by batch into a fresh table; every appended row with its batch."""
+    """Append the feed's new batches to its fact table; every row of the table with its batch."""
     out = incremental_load(
-        spark, run_path(spark, "incremental_fact"), inputs.feed(spark, folder), inputs.allowlist(spark, folder),
+        spark, progress_root(spark, "incremental_fact", folder), inputs.feed(spark, folder), inputs.allowlist(spark, folder),
         "immunization",
     )
     return out.select(BATCH, *STAR.fact.targets)
@@ -42,7 +42,7 @@ def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_patient_append(spark: SparkSession, folder: str) -> DataFrame:
     spec = STAR.table("patient")
     out = incremental_load(
-        spark, run_path(spark, "incremental_patient"), inputs.feed(spark, folder), inputs.allowlist(spark, folder),
+        spark, progress_root(spark, "incremental_patient", folder), inputs.feed(spark, folder), inputs.allowlist(spark, folder),
         "patient",
     )
     return out.select(BATCH, *spec.targets)

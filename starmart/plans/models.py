@@ -31,14 +31,13 @@ from starmart.session import shared_dir
 def weekly_series(records: DataFrame, group: str) -> DataFrame:
     """Dense weekly dose counts per group, from its first week to the last week of the feed.
 
-    Only doses dated on or before their receipt, and at most a year before
-    it, count: later dates are typing errors, and older ones would stretch
-    the series. Weeks without doses count 0. Each group's weeks are
+    Only doses dated on or before their receipt, and not before the feed's first
+    receipt, count: other dates are typing errors. Weeks without doses count 0. Each group's weeks are
     generated from its own range, bounded by the number of weeks in the feed.
     """
     d = dated(records)
     received = utc_date("recebido_em")
-    d = d.where((F.col("dose_date") <= received) & (F.col("dose_date") >= F.date_sub(received, 365)))
+    d = d.where((F.col("dose_date") <= received) & (F.col("dose_date") >= records.agg(F.min(received)).scalar()))
     d = d.withColumn("week_start", F.trunc("dose_date", "week"))
     counts = d.groupBy(group, "week_start").agg(F.count(F.lit(1)).alias("doses"))
     last = counts.agg(F.max("week_start")).scalar()

@@ -50,6 +50,11 @@ def publish(spark: SparkSession, root: str, run_folder: str, tables: dict[str, D
     partition_by = partition_by or {}
     for name, df in tables.items():
         write_parquet(df, f"{run_folder}/{name}.parquet", partition_by=partition_by.get(name))
+    return make_current(spark, root, run_folder, list(tables))
+
+
+def make_current(spark: SparkSession, root: str, run_folder: str, tables: list[str]) -> str:
+    """Log tables that are already written below ``run_folder`` as the current set."""
     entry = spark.createDataFrame(
         [(run_folder, dt.datetime.now(dt.timezone.utc), sorted(tables))],
         "folder string, published_at timestamp, tables array<string>",

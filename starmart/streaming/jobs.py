@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from starmart.functions.convert import to_date, utc_date
 from starmart.immunization import STAR
 from starmart.operators.clean import staging
 from starmart.plans import inputs
-from starmart.session import run_path, work_path
+from starmart.session import progress_root, run_path
 from starmart.sources.parquet import current_folder, publish, read_if_there
 from starmart.sources.search import flatten
 from starmart.sources.tables import read_table
@@ -29,11 +28,6 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def progress_root(spark: SparkSession, job: str, folder: str) -> str:
-    """Where ``job`` keeps its output and progress for one input folder, so that a later run resumes."""
-    return work_path(spark, job, hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
-
-
 def written(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
     """What ``stream`` has written to ``path``; no rows if it has written nothing yet."""
     found = read_if_there(spark, path)
