@@ -24,7 +24,8 @@ from starmart.sources.tables import read_table
 
 WINDOW, BITS, PER_FILTER, HASHES = 32, 2048, 160, 5
 #: A feature is the rarest of 64 neighbouring windows in at least so many of the neighbourhoods that hold it.
-POPULAR = 16
+#: At the edges of a text, neighbourhoods hold only its own windows.
+NEIGHBOURS, POPULAR = 64, 16
 CLASSES = 1001
 #: Windows below this class, such as runs of one character, say nothing about a text.
 DULL = 100
@@ -49,6 +50,13 @@ def entropy_classes(raw: np.ndarray) -> np.ndarray:
     return ((most - sums) * 1000 // most).clip(0, 1000)
 
 
+def owners(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text in which each window starts, and whether it also ends there."""
+    n = at[-1] - WINDOW + 1
+    text = np.repeat(np.arange(len(at) - 1), np.diff(at))[:n]
+    return text, np.arange(n) + WINDOW <= at[text + 1]
+
+
 def features(raw: np.ndarray, at: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of all texts, in order, and the text that each belongs to."""
     texts = np.arange(len(at) - 1)
@@ -56,16 +64,18 @@ def features(raw: np.ndarray, at: np.ndarray, ranks: np.ndarray) -> tuple[np.nda
     hasher.grow(len(raw) + 1)
     total = np.r_[np.uint64(0), np.cumsum(LETTERS[raw] * hasher.powers[: len(raw)], dtype=np.uint64)]
     found, owner = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    if len(raw) > WINDOW:
-        n = len(raw) - WINDOW + 1
-        text = np.repeat(texts, np.diff(at))[:n]
-        inside = np.arange(n) + WINDOW <= at[text + 1]
+    if len(raw) >= WINDOW:
+        text, inside = owners(at)
         classes = entropy_classes(raw)
         rank = np.where(inside & (classes >= DULL), ranks[classes], CLASSES)
-        least = (rank.astype(np.int64) << 32) + np.arange(n)
+        # Empty places before and behind each text keep the windows of others out of its neighbourhoods.
+        place = np.arange(len(rank)) + NEIGHBOURS * (text + 1)
+        least = np.full(len(rank) + NEIGHBOURS * len(at), CLASSES, np.int64)
+        least[place] = rank
+        least = (least << 32) + np.arange(len(least))
         for step in (1, 2, 4, 8, 16, 32):
-            least = np.minimum(least[:-step], least[step:]) if len(least) > step else least
-        wins = np.bincount(least & 0xFFFFFFFF, minlength=n)
+            least = np.minimum(least[:-step], least[step:])
+        wins = np.bincount(least & 0xFFFFFFFF, minlength=len(rank) + NEIGHBOURS * len(at))[place]
         found = np.flatnonzero((wins >= POPULAR) & (rank < CLASSES))
         owner = text[found]
     hashes = mix((total[found + WINDOW] - total[found]) * hasher.inverses[found])
@@ -118,9 +128,9 @@ def class_ranks(docs: DataFrame) -> np.ndarray:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CLASSES, np.int64)
         for batch in byte_chunks(batches, "text", 500_000):
-            raw, _ = utf8(batch.column("text"))
-            if len(raw) > WINDOW:
-                counts += np.bincount(entropy_classes(raw), minlength=CLASSES)
+            raw, at = utf8(batch.column("text"))
+            if len(raw) >= WINDOW:
+                counts += np.bincount(entropy_classes(raw)[owners(at)[1]], minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(counts)], names=["class", "n"])
 
     counts = np.zeros(CLASSES, np.int64)
