@@ -1,8 +1,11 @@
-"""Remove passages that several documents share, by runs of whole sentences.
-
-Every run of consecutive sentences is hashed. A run that occurs more than once keeps
-its first occurrence, by document id and position; the sentences of all others go.
-A single common sentence, such as a greeting, is no run and stays.
+"""Remove passages that several documents share.
+
+Three kinds of passages are hashed: ``PASSAGE`` words that start or end with a sentence, runs
+of whole sentences that are shorter than that, and, wherever sentences end, at least one
+of every ``NEARBY`` neighbouring passages of ``PASSAGE`` words, chosen by its hash. So any
+``PASSAGE + NEARBY - 1`` words that two texts share hold a passage that is hashed in both.
+A passage that occurs more than once keeps its first occurrence, by document id and position.
+A single common sentence of fewer words, such as a greeting, is no passage and stays.
 """
 
 from __future__ import annotations
@@ -15,62 +18,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import WordHasher, byte_chunks, constants, mix, utf8
+from starmart.llm.arrays import WordHasher, byte_chunks, mix, utf8
 from starmart.session import run_path
 from starmart.sources.parquet import stage
 from starmart.sources.tables import read_table
 
-#: Sentences of more words are cut further.
-LONG = 30
+#: Words of a passage, and of how many neighbouring passages one is hashed at least (a power of two).
+PASSAGE, NEARBY = 32, 16
 ENDS = np.zeros(256, bool)
 ENDS[[ord(c) for c in ".!?"]] = True
 
 
-def sentence_starts(raw: np.ndarray, at: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each sentence's first word, and n + 1 offsets of the rows into the sentences.
+def sentence_starts(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Index of each sentence's first word.
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line break. In a
-    sentence over ``LONG`` words, every word whose hash is divisible by 8 also ends one,
-    so text without punctuation is cut at the same places wherever it occurs.
+    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line break.
     """
     first, word = WordHasher.starts(raw, at)
     if not len(first):
-        return first, np.zeros(len(at), np.int64)
+        return first
     breaks = np.cumsum(raw == 10)
     last = np.flatnonzero(word & ~np.r_[word[1:], False] | word & np.isin(np.arange(1, len(raw) + 1), at))
     new = np.ones(len(first), bool)
     new[1:] = ENDS[raw[last[:-1]]] | (breaks[first[1:]] > breaks[first[:-1]])
     rows = np.searchsorted(first, at)
     new[rows[:-1][rows[:-1] < len(first)]] = True
-    starts = np.flatnonzero(new)
-    long = np.repeat(np.diff(np.r_[starts, len(new)]) > LONG, np.diff(np.r_[starts, len(new)]))
-    new[1:] |= (long & (words % np.uint64(8) == 0))[:-1]
-    starts = np.flatnonzero(new)
-    return starts, np.searchsorted(starts, rows)
-
-
-def span_hashes(hasher: WordHasher, raw: np.ndarray, at: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every run of ``run`` sentences, and n + 1 offsets of the rows into them."""
-    words, _ = hasher(raw, at)
-    starts, rows = sentence_starts(raw, at, words)
-    counts = np.maximum(np.diff(rows) - run + 1, 0)
-    ends = np.r_[0, np.cumsum(counts)]
-    if not ends[-1]:
-        return np.zeros(0, np.uint64), ends
+    return np.flatnonzero(new)
+
+
+def passages(hasher: WordHasher, raw: np.ndarray, at: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and hash of every passage, by position, and n + 1 offsets of the rows into them."""
+    words, rows = hasher(raw, at)
     hasher.grow(len(words))
-    sentences = mix(np.add.reduceat(words * hasher.powers[: len(words)], starts) * hasher.inverses[starts])
-    weights = constants(run, 5)
-    runs = mix(sum(sentences[j: len(sentences) - run + 1 + j] * weights[j] for j in range(run)))
-    return runs[np.arange(ends[-1]) + np.repeat(rows[:-1] - ends[:-1], counts)], ends
+    total = np.r_[np.uint64(0), np.cumsum(words * hasher.powers[: len(words)], dtype=np.uint64)]
+    hashed = lambda a, b: mix((total[b] - total[a]) * hasher.inverses[a])
+    row_start, row_end = np.repeat(rows[:-1], np.diff(rows)), np.repeat(rows[1:], np.diff(rows))
+    starts = sentence_starts(raw, at)
+    ends = np.r_[starts[1:], len(words)][: len(starts)]
+    heads, tails = starts[starts + PASSAGE <= row_end[starts]], (ends - PASSAGE)[ends - PASSAGE >= row_start[ends - 1]]
+    chosen = np.zeros(0, np.int64)
+    n = len(words) - PASSAGE + 1
+    if n >= NEARBY:
+        place = np.arange(n)
+        least = (hashed(place, place + PASSAGE) & np.uint64(0xFFFFFFFF00000000)) + place.astype(np.uint64)
+        step = 1
+        while step < NEARBY:
+            least = np.minimum(least[:-step], least[step:])
+            step *= 2
+        whole = np.arange(len(least)) + PASSAGE + NEARBY - 1 <= row_end[: len(least)]
+        chosen = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    long = np.unique(np.r_[heads, tails, chosen])
+    a, b = starts[: max(len(starts) - run + 1, 0)], ends[run - 1:]
+    short = (b <= row_end[a]) & (b - a < PASSAGE)
+    a, b = np.r_[long, a[short]], np.r_[long + PASSAGE, b[short]]
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    return a, b, hashed(a, b), np.searchsorted(a, rows)
 
 
 def _spans(docs: DataFrame, run: int) -> DataFrame:
-    """(key, doc_id, spans): the hashed runs of each document, in order."""
+    """(key, doc_id, spans): the hashed passages of each document, in order."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in byte_chunks(batches, "text"):
-            hashes, ends = span_hashes(hasher, *utf8(batch.column("text")), run)
+        for batch in byte_chunks(batches, "text", 500_000):
+            _, _, hashes, ends = passages(hasher, *utf8(batch.column("text")), run)
             spans = pa.ListArray.from_arrays(ends.astype(np.int32), hashes.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc_id"), spans], names=["key", "doc_id", "spans"])
 
@@ -79,7 +91,7 @@ def _spans(docs: DataFrame, run: int) -> DataFrame:
 
 
 def _cutter(run: int):
-    """A function of text and the runs to remove from it."""
+    """A function of text and the passages to remove from it."""
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -87,40 +99,47 @@ def _cutter(run: int):
         for i in np.flatnonzero(spans.notna().to_numpy()):
             data = texts.iloc[i].encode()
             raw, at = np.frombuffer(data, np.uint8), np.array([0, len(data)])
-            words, _ = hasher(raw, at)
-            starts, _ = sentence_starts(raw, at, words)
-            gone = np.zeros(len(starts), bool)
-            for j in range(run):
-                gone[np.asarray(spans.iloc[i], np.int64) + j] = True
+            starts, ends, hashes, _ = passages(hasher, raw, at, run)
+            later = np.zeros(len(starts), bool)
+            later[np.asarray(spans.iloc[i], np.int64)] = True
+            # Where a passage overlaps its own first occurrence, as in "ha ha ha", the common words stay.
+            _, index, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+            before = index[inverse]
+            starts = np.where(later[before], starts, np.maximum(starts, ends[before]))
             first, _ = WordHasher.starts(raw, at)
-            edges = np.r_[first[starts], len(data)]
-            out.iloc[i] = (data[: edges[0]] + b"".join(data[edges[k]: edges[k + 1]] for k in np.flatnonzero(~gone))).decode()
+            change = np.zeros(len(first) + 1, np.int64)
+            np.add.at(change, starts[later], 1)
+            np.add.at(change, ends[later], -1)
+            stays = np.repeat(np.cumsum(change[:-1]) == 0, np.diff(np.r_[first, len(data)]))
+            out.iloc[i] = (data[: first[0]] + raw[first[0]:][stays].tobytes()).decode()
         return out
 
     return cut
 
 
 def without_repeated_passages(docs: DataFrame, run: int = 3) -> DataFrame:
-    """``docs`` with every repeated run of ``run`` sentences left only where it occurs first.
+    """``docs`` with every repeated passage left only where it occurs first.
 
-    All rows and columns stay; ``text`` loses the repeated sentences with the white space
-    after them, and may become empty. A removed sentence is covered by at least one run that
+    Passages are runs of ``run`` or more sentences, and any ``PASSAGE + NEARBY - 1`` or more words. Of
+    words that are shared from or to the middle of a sentence, up to ``NEARBY - 1`` may stay at that end.
+    All rows and columns stay; ``text`` loses the repeated words with the white space
+    after them, and may become empty. A removed word is covered by at least one passage that
     occurred before, by doc_id (null ids last) and then position; of different texts with
     one id, that with the smaller hash counts as earlier. Rows with equal id and text count as one document. Words
     are compared with A-Z as a-z and any ASCII white space between them. Null texts stay null.
     """
     spark = docs.sparkSession
     table = stage(_spans(docs, run), run_path(spark, "sentence_spans"))
-    spans = table.select("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key").alias("doc"), F.posexplode("spans").alias("at", "span"))
-    place = F.struct("doc", "at")
-    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = (spans.join(repeated.select("span", "first"), "span").where(place != F.col("first"))
-             .groupBy("key").agg(F.collect_set("at").alias("spans")))
+    spans = table.select("key", "doc_id", F.posexplode("spans").alias("at", "span"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "at")
+    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = (spans.select("span", "key", "at").join(repeated.select("span", F.struct("first.key", "first.at").alias("first")), "span")
+             .where(F.struct("key", "at") != F.col("first")).groupBy("key").agg(F.collect_set("at").alias("spans")))
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row")).join(later, "key", "left")
     text = _cutter(run)(F.col("row.text"), F.col("spans"))
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with passages of three or more sentences kept only where they occur first."""
+    """All documents, with passages of three sentences, or of 47 words, kept only where they occur first."""
     return without_repeated_passages(read_table(spark, folder, "documents"))
