@@ -1,6 +1,7 @@
 """Pack tokenised documents into training sequences together with similar documents.
 
-Documents are dealt to shards so that near copies meet. Each shard is an inverted index
+Documents are dealt to shards by topic: each joins the nearest of as many centres, which are
+learnt from a sample of weighted terms. Each shard is one inverted index
 with BM25 weights, whose document frequencies come from the whole corpus. A document opens
 a sequence, the index returns its nearest documents that are not used yet, and these fill
 the sequence. The last one is cut where the sequence ends and opens the next.
@@ -14,7 +15,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +25,18 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import byte_chunks, mix
+from starmart.llm.arrays import byte_chunks
 from starmart.session import run_path
 from starmart.sources.parquet import stage
 from starmart.sources.tables import read_table
 
 LENGTH, END = 4096, 2
-#: Documents in one index at a time, and ids that a shard holds on average.
-INDEXED, SHARD_IDS = 1000, 4_000_000
+#: Ids that a shard holds on average.
+SHARD_IDS = 4_000_000
+#: Dimensions of a document's topic vector, and sampled documents per shard and in all at least.
+DIMENSIONS, PER_SHARD, SAMPLED = 128, 64, 4096
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 400_000
-#: A document is looked up by so many of its weightiest terms.
-QUERY_TERMS = 12
 
 
 class WordTokenizer:
@@ -65,7 +68,7 @@ def tokenizer(path: str, made: dict = {}) -> WordTokenizer:
 
 
 def tokenised(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, key, size, near, ids): ids as little-endian 32-bit numbers; similar documents often share ``near``."""
+    """(doc_id, key, size, ids): ids as little-endian 32-bit numbers."""
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     name = tokenizer_path.rsplit("/", 1)[-1]
 
@@ -73,19 +76,27 @@ def tokenised(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encode = tokenizer(SparkFiles.get(name))
         for batch in byte_chunks(batches, "text", 1_000_000):
             ids = encode([t or "" for t in batch.column("text").to_pylist()])
-            near = [int(mix(x[:-1].astype(np.uint64) << np.uint64(20) ^ x[1:]).min() >> np.uint64(1)) if len(x) > 1 else 0 for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("key"), pa.array([len(x) for x in ids], pa.int64()), pa.array(near, pa.int64()),
-                 pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())], names=["doc_id", "key", "size", "near", "ids"])
+                [batch.column("doc_id"), batch.column("key"), pa.array([len(x) for x in ids], pa.int64()),
+                 pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())], names=["doc_id", "key", "size", "ids"])
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), "text")
-    return keyed.mapInArrow(rows, "doc_id long, key long, size long, near long, ids binary")
+    return keyed.mapInArrow(rows, "doc_id long, key long, size long, ids binary")
 
 
 def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(b, "<u4") for b in batch.column("ids").to_pylist()]
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches, cut where the shard changes, with its number."""
+    for batch in batches:
+        shard = batch.column("shard").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)] if len(shard) else []
+        for a, b in zip(edges, edges[1:]):
+            yield int(shard[a]), batch.slice(a, b - a)
+
+
 def document_frequencies(tokens: DataFrame) -> np.ndarray:
     """In how many documents each id occurs. The result is as long as the vocabulary."""
 
@@ -104,35 +115,126 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
     return out
 
 
+@lru_cache(1)
+def _projection(terms: int) -> np.ndarray:
+    return np.random.default_rng(1).standard_normal((terms, DIMENSIONS), np.float32)
+
+
+def topic_vectors(docs: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """Each document's weighted terms, projected to a few dimensions and scaled to length 1."""
+    projection = _projection(len(idf))
+    out = np.zeros((len(docs), DIMENSIONS), np.float32)
+    for i, ids in enumerate(docs):
+        terms, counts = np.unique(ids, return_counts=True)
+        out[i] = (idf[terms] * counts / (counts + 1.2)).astype(np.float32) @ projection[terms]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+@dataclass
+class Topics:
+    """Centres of topics. Each topic has ``parts`` shards, numbered from ``first``."""
+
+    centres: np.ndarray
+    first: np.ndarray
+    parts: np.ndarray
+
+    def shards(self, vectors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        topic = nearest_centres(vectors, self.centres)
+        return self.first[topic] + keys % self.parts[topic]
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    blocks = [(vectors[i: i + 1000] @ centres.T).argmax(1) for i in range(0, len(vectors), 1000)]
+    return np.concatenate([np.zeros(0, np.int64), *blocks])
+
+
+def learn_topics(vectors: np.ndarray, sizes: np.ndarray, shards: int) -> Topics:
+    """Centres of ``shards`` topics by spherical k-means. A topic that fills several shards is dealt to them by key."""
+    centres = vectors[np.random.default_rng(2).permutation(len(vectors))[:shards]]
+    for _ in range(10):
+        topic = nearest_centres(vectors, centres)
+        order = np.argsort(topic, kind="stable")
+        used, starts = np.unique(topic[order], return_index=True)
+        centres = np.add.reduceat(vectors[order], starts)
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    filled = np.bincount(nearest_centres(vectors, centres), sizes, len(centres)) / sizes.sum()
+    parts = np.maximum(np.round(filled * shards), 1).astype(np.int64)
+    return Topics(centres, np.cumsum(parts) - parts, parts)
+
+
+def dealt_by_topic(tokens: DataFrame, idf: np.ndarray, count: int, shards: int) -> DataFrame:
+    """(shard, key, doc_id, ids): all documents with the number of their shard."""
+    if shards == 1:
+        return tokens.select(F.lit(0).cast("long").alias("shard"), "key", "doc_id", "ids")
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = pa.array([v.tobytes() for v in topic_vectors(_ids(batch), idf)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("size"), vectors], names=["key", "size", "vector"])
+
+    every = max(1, count // max(SAMPLED, PER_SHARD * shards))
+    found = tokens.where(F.pmod("key", F.lit(every)) == 0).select("key", "size", "ids").mapInArrow(sample, "key long, size long, vector binary")
+    rows = sorted((r["key"], r["size"], bytes(r["vector"])) for r in found.collect())
+    if not rows:
+        return tokens.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", "doc_id", "ids")
+    vectors = np.frombuffer(b"".join(r[2] for r in rows), np.float32).reshape(-1, DIMENSIONS)
+    topics = learn_topics(vectors, np.array([r[1] for r in rows], np.int64), shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard = topics.shards(topic_vectors(_ids(batch), idf), batch.column("key").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), *batch.columns], names=["shard", "key", "doc_id", "ids"])
+
+    return tokens.select("key", "doc_id", "ids").mapInArrow(deal, "shard long, key long, doc_id long, ids binary")
+
+
 class Index:
-    """BM25 inverted index of a few documents, which returns each only once."""
+    """BM25 inverted index of a shard, which returns each document only once."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float) -> None:
         pairs = [np.unique(d, return_counts=True) for d in docs]
         sizes = np.array([len(t) for t, _ in pairs])
-        terms, counts = (np.concatenate([p[i] for p in pairs]) for i in (0, 1))
-        owner = np.repeat(np.arange(len(docs)), sizes)
-        length = np.array([len(d) for d in docs])[owner] / mean
-        weights = idf[terms] * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * length))
-        ends = np.r_[0, np.cumsum(sizes)]
-        self.queries = []
-        for a, b in zip(ends[:-1], ends[1:]):
-            best = np.argpartition(-weights[a:b], QUERY_TERMS)[:QUERY_TERMS] if b - a > QUERY_TERMS else np.arange(b - a)
-            self.queries.append(terms[a:b][best])
-        order = np.argsort(terms, kind="stable")
+        self.terms, counts = (np.concatenate([p[i] for p in pairs]) for i in (0, 1))
+        del pairs
+        self.ends = np.r_[0, np.cumsum(sizes)]
+        owner = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
+        length = (np.array([len(d) for d in docs]) / mean).astype(np.float32)[owner]
+        weights = (idf.astype(np.float32)[self.terms] * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * length))).astype(np.float32)
+        order = np.argsort(self.terms, kind="stable")
         self.owner, self.weights = owner[order], weights[order]
-        self.first = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        self.first = np.searchsorted(self.terms[order], np.arange(len(idf) + 1))
+        # Terms of more than an eighth of the documents are rows of a matrix, which is faster than long lists.
+        common = np.flatnonzero(np.diff(self.first) > len(docs) / 8)
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(docs)), np.float32)
+        for i, t in enumerate(common):
+            part = slice(self.first[t], self.first[t + 1])
+            self.common[i, self.owner[part]] = self.weights[part]
         self.free = np.ones(len(docs), bool)
 
+    def scores(self, doc: int) -> np.ndarray:
+        """BM25 score of every document for all terms of ``doc``."""
+        terms = self.terms[self.ends[doc]: self.ends[doc + 1]]
+        rows = self.row[terms]
+        asked = np.zeros(len(self.common), np.float32)
+        asked[rows[rows >= 0]] = 1
+        out = asked @ self.common
+        parts = [slice(self.first[t], self.first[t + 1]) for t in terms[rows < 0]]
+        if parts:
+            out = out + np.bincount(np.concatenate([self.owner[p] for p in parts]), np.concatenate([self.weights[p] for p in parts]), len(out))
+        return out
+
     def nearest(self, doc: int) -> Iterator[int]:
-        """Unused documents by falling score for the terms of ``doc``, then the others in order."""
-        parts = [slice(self.first[t], self.first[t + 1]) for t in self.queries[doc]]
-        scores = np.bincount(np.concatenate([self.owner[p] for p in parts]), np.concatenate([self.weights[p] for p in parts]),
-                             len(self.free))
-        for other in np.argsort(-scores, kind="stable"):
-            if self.free[other]:
+        """Unused documents by falling score for the terms of ``doc``."""
+        scores, most = self.scores(doc), 64
+        while len(free := np.flatnonzero(self.free)):
+            if len(free) > most:
+                free = np.sort(free[np.argpartition(-scores[free], most)[:most]])
+            for other in free[np.argsort(-scores[free], kind="stable")]:
                 self.free[other] = False
                 yield int(other)
+            most *= 8
 
 
 def order_by_similarity(docs: list[np.ndarray], idf: np.ndarray, mean: float, length: int) -> Iterator[int]:
@@ -166,11 +268,6 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFram
     total, count = tokens.agg(F.sum("size"), F.count("*")).first()
     idf, mean = np.log(1 + (count - df + 0.5) / (df + 0.5)), (total or 1) / max(count, 1)
     shards = max(1, (total or 0) // SHARD_IDS)
-    # Groups of near copies larger than a shard are split; there are fewer of them than shards.
-    large = tokens.groupBy("near").agg(F.sum("size").alias("all")).where(F.col("all") > SHARD_IDS // 4)
-    large = large.select("near", F.ceil(F.col("all") * 4 / SHARD_IDS).alias("parts"))
-    dealt = (tokens.join(F.broadcast(large), "near", "left")
-             .withColumn("shard", F.xxhash64("near", F.pmod("key", F.coalesce("parts", F.lit(1))))))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,20 +289,21 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFram
             out.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=[c.split()[0] for c in schema.split(", ")])
 
-        for batch in batches:
-            for i in range(0, batch.num_rows, INDEXED):
-                part = batch.slice(i, INDEXED)
-                ids, names = _ids(part), part.column("doc_id").to_pylist()
-                for d in order_by_similarity(ids, idf, mean, length):
-                    at = 0
-                    while at < len(ids[d]):
-                        take = min(length - filled, len(ids[d]) - at)
-                        held.append((names[d], at, ids[d][at: at + take], len(ids[d])))
-                        at, filled = at + take, filled + take
-                        if filled == length:
-                            close(held)
-                            held, filled = [], 0
-                yield flush()
+        for _, parts in groupby(_by_shard(batches), lambda x: x[0]):
+            ids, names = [], []
+            for _, part in parts:
+                ids += _ids(part)
+                names += part.column("doc_id").to_pylist()
+            for d in order_by_similarity(ids, idf, mean, length):
+                at = 0
+                while at < len(ids[d]):
+                    take = min(length - filled, len(ids[d]) - at)
+                    held.append((names[d], at, ids[d][at: at + take], len(ids[d])))
+                    at, filled = at + take, filled + take
+                    if filled == length:
+                        close(held)
+                        held, filled = [], 0
+            yield flush()
         while filled:
             room = 1 << (filled.bit_length() - 1)
             filled -= room
@@ -219,8 +317,9 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFram
             close(now)
         yield flush()
 
-    return (dealt.select("shard", "key", "doc_id", "ids").repartition(shards, "shard").sortWithinPartitions("shard", "key")
-            .select("doc_id", "ids").mapInArrow(rows, schema))
+    dealt = dealt_by_topic(tokens, idf, count, shards)
+    return (dealt.repartition(shards, "shard").sortWithinPartitions("shard", "key")
+            .select("shard", "doc_id", "ids").mapInArrow(rows, schema))
 
 
 def word_tokenizer_path(tokenizer_dir: str | None = None) -> str:
