@@ -25,8 +25,7 @@ from starmart.sources.tables import read_table
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-WORD = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile("[0-9]")
+WORD = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "format"]
 
@@ -189,8 +188,8 @@ def find_secrets(docs: DataFrame, formats: tuple[Automaton, Automaton] | None, m
     """One row per document with the number of pattern matches of each kind and all spans.
 
     ``spans`` lists kind:start:end by start and then kind, in code points with the end exclusive.
-    base_sha256 is the hash of that list without learnt spans. A learnt span is a run of 16 or more
-    credential characters with a digit, apart from all matches, whose mean log-likelihood per character as a credential is
+    base_sha256 is the hash of that list without learnt spans. A learnt span is a run of 12 or more
+    credential characters, apart from all matches, whose mean log-likelihood per character as a credential is
     higher by ``margin`` than as an ordinary word. Null texts count as empty.
     """
     names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
@@ -202,7 +201,7 @@ def find_secrets(docs: DataFrame, formats: tuple[Automaton, Automaton] | None, m
             for i, text in enumerate(batch.column("text").to_pylist()):
                 spans = known_spans(text or "")
                 out.append([s[:3] for s in spans])
-                words += [(i, *w) for w in other_words(text or "", spans) if DIGIT.search(w[2])] if formats else []
+                words += [(i, *w) for w in other_words(text or "", spans)] if formats else []
             base = [list(s) for s in out]
             if words:
                 texts = [w[3] for w in words]
