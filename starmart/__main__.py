@@ -17,21 +17,28 @@ from pyspark.sql import SparkSession
 from starmart.plans import (
     activity,
     approx_jobs,
+    coverage,
     current_jobs,
+    dated_star,
+    history,
     id_jobs,
     incremental_jobs,
     models,
     quality_jobs,
+    report_changes,
     reports,
     search_jobs,
+    site_load,
     star_jobs,
     text_jobs,
+    typed_star,
+    weekly_star,
 )
 from starmart.streaming import jobs as streaming_jobs
 
 MODULES = [
-    activity, approx_jobs, current_jobs, id_jobs, incremental_jobs, models, quality_jobs, reports,
-    search_jobs, star_jobs, text_jobs, streaming_jobs,
+    activity, approx_jobs, coverage, current_jobs, dated_star, history, id_jobs, incremental_jobs, models, quality_jobs,
+    report_changes, reports, search_jobs, site_load, star_jobs, text_jobs, typed_star, weekly_star, streaming_jobs,
 ]
 GATED = {"full_refresh_star", "full_refresh_from_text"}
 

@@ -5,7 +5,7 @@ Records whose dose date cannot be right are written to a side table, never silen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.convert import to_int, utc_date
@@ -78,15 +78,23 @@ def second_dose_return_curve(spark: SparkSession, folder: str) -> DataFrame:
     return return_curve(current(spark, folder), inputs.feed(spark, folder), run_path(spark, "return_curve"))
 
 
+def monday(date) -> Column:
+    return F.trunc(date, "week")
+
+
+def reported_doses(records: DataFrame, feed: DataFrame, root: str, keep: list[str] | None = None) -> DataFrame:
+    """(record id, dose_date, ``keep``, received): doses given since the week of the feed's first receipt and before their own; others go to ``root``/set_aside."""
+    opened = monday(utc_date(F.lit(feed.agg(F.min(RECEIVED_AT)).first()[0]).cast("timestamp")))
+    receipt = feed.groupBy(RECORD_ID).agg(utc_date(F.min(RECEIVED_AT)).alias("received"))
+    rows = dated(records).select(RECORD_ID, "dose_date", *(keep or [])).join(receipt, RECORD_ID)
+    return _split_by_date(rows, (F.col("dose_date") < opened) | (F.col("dose_date") > F.col("received")), root)
+
+
 def nowcast(records: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     """Reported doses per week and how many to expect once all reports are in (chain ladder)."""
-    monday = lambda date: F.trunc(date, "week")
     weeks = lambda a, b: F.floor(F.datediff(a, b) / 7).cast("int")
-    ends = feed.agg(F.min(RECEIVED_AT).alias("first"), F.max(RECEIVED_AT).alias("last")).first()
-    opened, closed = (monday(utc_date(F.lit(t).cast("timestamp"))) for t in ends)
-    receipt = feed.groupBy(RECORD_ID).agg(utc_date(F.min(RECEIVED_AT)).alias("received"))
-    rows = dated(records).select(RECORD_ID, "dose_date").join(receipt, RECORD_ID)
-    rows = _split_by_date(rows, (F.col("dose_date") < opened) | (F.col("dose_date") > F.col("received")), root)
+    closed = monday(utc_date(F.lit(feed.agg(F.max(RECEIVED_AT)).first()[0]).cast("timestamp")))
+    rows = reported_doses(records, feed, root)
     counts = rows.groupBy(monday("dose_date").alias("week_start"), weeks(monday("received"), monday("dose_date")).alias("k")).agg(F.count("*").alias("n"))
     # One row per dose week and delay from here on.
     counts = stage(counts, f"{root}/counts")
@@ -105,3 +113,25 @@ def nowcast(records: DataFrame, feed: DataFrame, root: str) -> DataFrame:
 def weekly_doses_nowcast(spark: SparkSession, folder: str) -> DataFrame:
     """Doses per week, with those still to be reported."""
     return nowcast(current(spark, folder), inputs.feed(spark, folder), run_path(spark, "nowcast"))
+
+
+def week_range_patients(doses: DataFrame, root: str) -> DataFrame:
+    """Estimated number of different patients for each range of weeks that both have ``doses`` (paciente_id, dose_date).
+
+    One mergeable summary per week (a HyperLogLog sketch of 16,384 registers, standard error under 1 %) is stored below ``root``;
+    ranges only merge these. Ranges with the same first week are one running merge, so each takes one step.
+    """
+    weekly = doses.groupBy(monday("dose_date").alias("week")).agg(F.hll_sketch_agg("paciente_id", 14).alias("patients"))
+    weekly = stage(weekly, f"{root}/weekly_patients")
+    # One row per week from here on.
+    later = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pairs = weekly.withColumn("earlier", F.collect_list("week").over(later)).select("week", "patients", F.explode("earlier").alias("from_week"))
+    running = Window.partitionBy("from_week").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return pairs.select("from_week", F.col("week").alias("to_week"), F.hll_sketch_estimate(F.hll_union_agg("patients").over(running)).cast("double").alias("patients_estimate"))
+
+
+def patients_by_week_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different people were vaccinated in any range of weeks."""
+    root = run_path(spark, "week_patients")
+    doses = reported_doses(current(spark, folder), inputs.feed(spark, folder), root, ["paciente_id"]).where(present_id("paciente_id"))
+    return week_range_patients(doses, root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import canonical
-from starmart.immunization import BATCH, RECEIVED_AT, RECORD_ID, STAR
+from starmart.immunization import BATCH, BOOSTERS, FIRST_DOSE, RECEIVED_AT, RECORD_ID, SECOND_DOSE, SINGLE_DOSE, STAR
 from starmart.operators.clean import present_id, staging
 from starmart.operators.current import latest_versions
 from starmart.plans import inputs
@@ -78,3 +78,31 @@ def anonymity_profile(patients: DataFrame) -> DataFrame:
 def patient_anonymity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the patient table can be released: sizes of the groups its patients hide in."""
     return anonymity_profile(inputs.table(spark, folder, "patient"))
+
+
+#: Doses given on one day are taken in this order; each has a letter in a patient's sequence.
+DOSES = dict(zip((FIRST_DOSE, SINGLE_DOSE, SECOND_DOSE, *BOOSTERS), "1S2AB"))
+#: Accepts the longest beginning of a sequence that follows a schedule: first, second, boosters; or single, boosters.
+SCHEDULE = "^(1(2(AB?)?)?|S(AB?)?)?"
+
+
+def schedule_breaks(records: DataFrame) -> DataFrame:
+    """Patients whose doses leave the vaccination schedule, and the first dose that does: (paciente_id, step, dose_date, previous_label, dose_label).
+
+    Doses of one patient, day and label are one dose. Labels outside the schedule are wrong wherever they stand.
+    """
+    doses = dated(records.where(present_id("paciente_id"))).select("paciente_id", "dose_date", canonical("vacina_descricao_dose").alias("label")).distinct()
+    letter = F.coalesce(*[F.when(F.col("label") == dose, F.lit(x)) for dose, x in DOSES.items()], F.lit("?"))
+    place = F.coalesce(*[F.when(F.col("label") == dose, F.lit(i)) for i, dose in enumerate(DOSES)],
+                       F.when(F.col("label").isNotNull(), F.lit(len(DOSES))), F.lit(len(DOSES) + 1))
+    people = doses.groupBy("paciente_id").agg(F.array_sort(F.collect_list(F.struct("dose_date", place.alias("place"), "label", letter.alias("letter")))).alias("doses"))
+    right = F.length(F.regexp_extract(F.array_join("doses.letter", ""), SCHEDULE, 0))
+    wrong = people.withColumn("step", right + 1).where("step <= size(doses)")
+    at = lambda i: F.try_element_at("doses", i)
+    return wrong.select("paciente_id", "step", at(F.col("step"))["dose_date"].alias("dose_date"),
+                        F.when(F.col("step") > 1, F.col("doses")[F.col("step") - 2]["label"]).alias("previous_label"), at(F.col("step"))["label"].alias("dose_label"))
+
+
+def dose_order_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The first wrong step of every patient whose current records leave the schedule."""
+    return schedule_breaks(current(spark, folder))

@@ -107,16 +107,16 @@ def first_dose_patients(records: DataFrame) -> DataFrame:
             F.coalesce("paciente_enumsexobiologico", F.lit("?")).alias("sexo"),
         ),
     )
-    second = F.when(F.col("label") == SECOND_DOSE, F.col("dose_date"))
-    p = d.groupBy("paciente_id").agg(F.min(first).alias("f"), F.min(second).alias("second_date"))
-    p = p.where(F.col("f").isNotNull())
+    # Bounded: a patient has few second doses, and equal dates count once.
+    seconds = F.collect_set(F.when(F.col("label") == SECOND_DOSE, F.col("dose_date")))
+    p = d.groupBy("paciente_id").agg(F.min(first).alias("f"), seconds.alias("seconds")).where(F.col("f").isNotNull())
     return p.select(
         "paciente_id",
         F.col("f.dose_date").alias("first_dose_date"),
         *[F.col(f"f.{c}").alias(c) for c in FEATURES[:-1]],
         F.date_format("f.dose_date", "MM").alias("first_month"),
-        (F.col("second_date") >= F.col("f.dose_date")).cast("double").alias("returned"),
-    ).fillna(0.0, ["returned"])
+        F.exists("seconds", lambda date: date > F.col("f.dose_date")).cast("double").alias("returned"),
+    )
 
 
 def return_pipeline() -> Pipeline:
@@ -256,7 +256,11 @@ def forecast_backtest(series: DataFrame, group: str, history: int = 12, horizon:
     held = series.where(F.col("week_start") > cut).select(group, "week_start", F.col("doses").alias("actual"))
     fc = trend_forecast(train, group, history, horizon)
     last_seen = train.where(F.col("week_start") == cut).select(group, F.col("doses").alias("naive"))
-    j = held.join(fc, [group, "week_start"], "left").join(last_seen, group, "left")
+    # The null group meets its own forecast.
+    fc = fc.select(F.col(group).alias("fc_group"), F.col("week_start").alias("fc_week"), "forecast_doses")
+    last_seen = last_seen.withColumnRenamed(group, "seen_group")
+    j = held.join(fc, F.col(group).eqNullSafe(F.col("fc_group")) & (F.col("week_start") == F.col("fc_week")), "left")
+    j = j.join(last_seen, F.col(group).eqNullSafe(F.col("seen_group")), "left")
     j = j.fillna(0.0, ["forecast_doses"]).fillna(0, ["naive"])
     return j.groupBy(group).agg(
         F.count(F.lit(1)).cast("int").alias("held_out_weeks"),

@@ -11,7 +11,7 @@ from starmart.operators.current import latest_versions
 from starmart.operators.matching import capped, keys_only, match, match_all, match_words
 from starmart.plans.activity import site_counts
 from starmart.plans.current_jobs import CURRENT_SQL, current
-from starmart.session import run_path
+from starmart.session import progress_root, run_path
 from starmart.sources.parquet import stage, upsert
 from starmart.sources.search import HIT_COLUMNS, PAYLOAD, flatten, hits, quarantine
 from starmart.sources.tables import read_table
@@ -68,7 +68,7 @@ def latest_hits(responses: DataFrame) -> DataFrame:
 
 def latest_bed_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the responses' hits into a current-state table keyed by hit id."""
-    root = run_path(spark, "bed_occupancy")
+    root = progress_root(spark, "bed_occupancy", folder)
     return upsert(spark, root, latest_hits(_responses(spark, folder)), latest_hits_merge)
 
 

@@ -16,6 +16,7 @@ from starmart.plans.reports import institution_vaccine_counts, supplier_vaccine_
 from starmart.session import new_run_id, progress_root
 from starmart.sources.parquet import current_folder, make_current, stage, write_parquet
 from starmart.sources.tables import read_table
+from starmart.sources.views import query_views
 
 
 def publish_typed(spark: SparkSession, staged: DataFrame, declared: dict[str, list[dict]], root: str) -> DataFrame:
@@ -67,14 +68,47 @@ def typed_star_publish(spark: SparkSession, folder: str) -> DataFrame:
     return publish_typed(spark, staged, {t.name: declared_types(columns, t.name) for t in STAR.tables}, _root(spark, folder))
 
 
-def published_star_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Both dose reports from the stored typed star, which is published first if there is none yet."""
+def stored_star(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
+    """The six stored tables of the typed star by name, published first if there are none yet; None if its load fails."""
     if current_folder(spark, _root(spark, folder)) is None:
         typed_star_publish(spark, folder)
     stored = current_folder(spark, _root(spark, folder))
-    if stored is None:
+    return {t.name: spark.read.parquet(f"{stored}/{t.name}.parquet") for t in STAR.tables} if stored else None
+
+
+def query_star(spark: SparkSession, folder: str, sql: str) -> DataFrame | None:
+    """The answer to a SQL query over the stored star's tables, which it names as they are published."""
+    tables = stored_star(spark, folder)
+    return query_views(spark, tables, sql) if tables else None
+
+
+# The second spelling of the single dose holds its accent as a character of its own.
+PROGRESS_SQL = """
+WITH doses AS (SELECT * FROM immunization WHERE patient_id NOT IN ('', 'null')),
+completed AS (
+  SELECT DISTINCT patient_id AS person FROM doses
+  WHERE regexp_replace(vaccines_dose, '^\\\\s+|\\\\s+$', '') IN ('2ª Dose', 'Dose Única', 'Dose U\u0301nica')),
+members AS (
+  SELECT DISTINCT c.name AS category, g.name AS population_group, d.patient_id
+  FROM (SELECT DISTINCT patient_id, category_id, population_group_id FROM doses) d
+  JOIN category c ON c.id = d.category_id JOIN population_group g ON g.id = d.population_group_id)
+SELECT category, population_group, count(*) AS patients, count(person) AS completed, count(person) / count(*) AS completed_share
+FROM members LEFT JOIN completed ON patient_id = person
+GROUP BY category, population_group"""
+
+
+def priority_group_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """People per priority category and population group, and how many of them have completed their schedule."""
+    found = query_star(spark, folder, PROGRESS_SQL)
+    return spark.createDataFrame([], "category string, population_group string, patients long, completed long, completed_share double") if found is None else found
+
+
+def published_star_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Both dose reports from the stored typed star, which is published first if there is none yet."""
+    tables = stored_star(spark, folder)
+    if tables is None:
         return spark.createDataFrame([], "report_name string, label string, vaccine string, total long")
-    fact, sites, vaccines = (spark.read.parquet(f"{stored}/{t}.parquet") for t in ("immunization", "health_institution", "vaccines"))
+    fact, sites, vaccines = (tables[t] for t in ("immunization", "health_institution", "vaccines"))
     reports = {"institution_vaccine_report": ("Institution", institution_vaccine_counts(fact, sites, vaccines)),
                "supplier_vaccine_report": ("Supplier", supplier_vaccine_counts(fact, vaccines))}
     return reduce(DataFrame.unionByName, [

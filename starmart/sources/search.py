@@ -20,25 +20,9 @@ SOURCE_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in TEXT_FIELDS + COUNT_FIELDS + ["notificadoEm", "excluido"]]
     + [T.StructField("origem", ORIGIN)]
 )
-BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "hits",
-            T.StructType(
-                [
-                    T.StructField(
-                        "hits",
-                        T.ArrayType(
-                            T.StructType(
-                                [T.StructField("_id", T.StringType()), T.StructField("_source", SOURCE_SCHEMA)]
-                            )
-                        ),
-                    )
-                ]
-            ),
-        ),
-    ]
-)
+HIT_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), T.StructField("_source", SOURCE_SCHEMA)])
+#: Spark's reader also takes single quotes and NaN, which are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 PAYLOAD = [
     "estadoSigla", "municipio", "cnes", "nomeEstabelecimento", *COUNT_FIELDS, "notificadoEm", "excluido", "origem",
@@ -48,25 +32,31 @@ HIT_COLUMNS = ["resposta_id", "hit_id", *PAYLOAD]
 
 def is_json(body: Column) -> Column:
     """Whether the text is exactly one JSON value. Repeated keys are allowed; text after the value is not."""
-    inside = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt_record string")
-    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    inside = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt_record string", STRICT)
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
     return F.coalesce(inside["_corrupt_record"].isNull() & (F.size(alone) == 1), F.lit(False)) & body.isNotNull()
 
 
+def elements(body: Column) -> Column:
+    """The elements of ``hits.hits`` as JSON texts, null where there is no such array.
+
+    Elements are kept as text, so one that is not an object does not spoil the others.
+    """
+    return F.from_json(body, "hits struct<hits: array<string>>", STRICT)["hits"]["hits"]
+
+
 def parsed(responses: DataFrame, body: str = "corpo") -> DataFrame:
-    """Responses with the hits array ``hits``, ``error``, whether it has a field of that name, and ``valid``.
+    """Responses with ``hits``, the elements of the hits array, ``error``, whether there is a field of that name, and ``valid``.
 
-    ``valid`` tells whether the body is one JSON value; the hits are read with
-    the fixed schema. A body whose ``hits.hits`` is missing or not an array
-    has null hits.
+    ``valid`` tells whether the body is one JSON value. A body whose
+    ``hits.hits`` is missing or not an array has null hits.
     """
-    j = F.from_json(F.col(body), BODY_SCHEMA)
-    return responses.withColumn("__j", j).select(
+    return responses.select(
         "*",
         is_json(F.col(body)).alias("valid"),
-        F.col("__j.hits.hits").alias("hits"),
+        elements(F.col(body)).alias("hits"),
         F.coalesce(F.array_contains(F.json_object_keys(F.col(body)), "error"), F.lit(False)).alias("error"),
-    ).drop("__j")
+    )
 
 
 def to_count(c: Column) -> Column:
@@ -81,11 +71,13 @@ def hits(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per returned hit with its typed payload.
 
     Unparsable bodies, bodies without ``hits.hits`` and empty arrays give no
-    rows. A hit without ``_source`` has null payload and ``has_source`` false.
+    rows. A hit without ``_source``, or an element that is no object, has null
+    payload and ``has_source`` false.
     """
     keep = keep or []
-    p = parsed(responses).where(F.col("valid"))
-    h = p.select("resposta_id", *keep, F.explode("hits").alias("h"))
+    p = responses.where(is_json(F.col("corpo")))
+    h = p.select("resposta_id", *keep, F.explode(elements(F.col("corpo"))).alias("h"))
+    h = h.withColumn("h", F.from_json("h", HIT_SCHEMA, STRICT))
     s = F.col("h._source")
     return h.select(
         "resposta_id",
@@ -108,10 +100,9 @@ def flatten_payload(responses: DataFrame, payload: T.StructType, body: str = "co
     yields no rows and no error, and every run has the same columns.
     """
     keep = keep or []
-    hit = T.ArrayType(T.StructType([T.StructField("_id", T.StringType()), T.StructField("_source", payload)]))
-    schema = T.StructType([T.StructField("hits", T.StructType([T.StructField("hits", hit)]))])
+    hit = T.StructType([T.StructField("_id", T.StringType()), T.StructField("_source", payload)])
     valid = responses.where(is_json(F.col(body)))
-    h = valid.select(*keep, F.explode(F.from_json(F.col(body), schema)["hits"]["hits"]).alias("__h"))
+    h = valid.select(*keep, F.explode(elements(F.col(body))).alias("__h")).withColumn("__h", F.from_json("__h", hit, STRICT))
     return h.select(*keep, F.col("__h._id").alias("_id"), *[F.col(f"__h._source.{f.name}").alias(f.name)
                                                             for f in payload.fields])
 

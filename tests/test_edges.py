@@ -24,7 +24,7 @@ def test_quoted_fields(spark):
 def test_only_one_complete_json_value_is_accepted(spark):
     bodies = {'{"hits":{"hits":[]}}': None, '{"hits":{"hits":[]}} x': "unparsable", '{"a":1} {"b":2}': "unparsable", '{"a":1},{"b":2}': "unparsable",
               '{"hits":{"hits":[]},"hits":{"hits":[]}}': None, '{"error":null,"hits":{"hits":[]}}': "error", '{"a":': "unparsable",
-              '{"a":1}': "no_hits", "": "unparsable"}
+              '{"a":1}': "no_hits", "": "unparsable", "{'hits':{'hits':[]}}": "unparsable", "NaN": "unparsable", '{"hits":{"hits":[{"_id":"a"},7]}}': None}
     rows = [(i, 200, b) for i, b in enumerate(bodies)]
     found = quarantine(spark.createDataFrame(rows, "resposta_id long, status_http int, corpo string"))
     reasons = {r["resposta_id"]: r["reason"] for r in found.collect()}

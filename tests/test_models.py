@@ -160,3 +160,21 @@ def test_lagged_correlation_matches_numpy(spark):
             x, y = ds[: len(ds) - lag], os_[lag:]
             n, c = got[(s, lag)]
             assert n == len(x) and abs(c - np.corrcoef(x, y)[0, 1]) < 1e-9
+
+
+def test_null_group_meets_its_own_forecast(spark):
+    """Two equal series, one of them without a state, are forecast equally well."""
+    start = dt.date(2021, 1, 4)
+    series = [(state, start + dt.timedelta(weeks=w), 100 + 10 * w) for state in ("SP", None) for w in range(16)]
+    rows = models.forecast_backtest(spark.createDataFrame(series, "state string, week_start date, doses long"), "state").collect()
+    assert len(rows) == 2 and all(r.mae_trend < 1e-6 and r.mae_naive == 25 for r in rows)
+
+
+def test_a_second_dose_after_the_first_counts_as_return(spark):
+    """Made-up patients: one with second doses before and after the first, one with only an earlier one."""
+    rows = [("p", 10, "1ª Dose"), ("p", 5, "2ª Dose"), ("p", 20, "2ª Dose"), ("q", 10, "1ª Dose"), ("q", 5, "2ª Dose")]
+    usual = ["vacina_nome", "estabelecimento_uf", "vacina_categoria_nome", "paciente_enumsexobiologico"]
+    made = [(p, f"2021-03-{d:02}", label, "30", *usual, dt.datetime(2021, 4, 1)) for p, d, label in rows]
+    records = spark.createDataFrame(made, "paciente_id string, vacina_dataaplicacao string, vacina_descricao_dose string, paciente_idade string, "
+                                    + ", ".join(f"{c} string" for c in usual) + ", recebido_em timestamp")
+    assert {r.paciente_id: r.returned for r in models.first_dose_patients(records).collect()} == {"p": 1.0, "q": 0.0}
