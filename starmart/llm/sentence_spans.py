@@ -1,11 +1,14 @@
-"""Remove passages that several documents share.
-
-Three kinds of passages are hashed: ``PASSAGE`` words that start or end with a sentence, runs
-of whole sentences that are shorter than that, and, wherever sentences end, at least one
-of every ``NEARBY`` neighbouring passages of ``PASSAGE`` words, chosen by its hash. So any
-``PASSAGE + NEARBY - 1`` words that two texts share hold a passage that is hashed in both.
-A passage that occurs more than once keeps its first occurrence, by document id and position.
-A single common sentence of fewer words, such as a greeting, is no passage and stays.
+"""Remove passages that several documents share, sentence by sentence.
+
+From each sentence on, and up to each sentence, the shortest run of sentences that has ``PASSAGE`` words, or
+that has three sentences, is hashed. A run that occurs more than once keeps its first occurrence, by document id and
+position; sentences that any later occurrence covers are removed. A sentence of more than ``SENTENCE`` words is cut into
+pieces that count as sentences. It is cut before words that have the least hash of ``NEARBY`` neighbours, so
+that the same words are cut alike wherever they stand.
+
+Any 50 words that two texts share hold a run that is hashed in both: sentences that only partly belong to them
+take up at most ``SENTENCE`` words at either end. A single common sentence of fewer words, such as a
+greeting, is no passage and stays.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import WordHasher, byte_chunks, mix, utf8
@@ -23,8 +26,8 @@ from starmart.session import run_path
 from starmart.sources.parquet import stage
 from starmart.sources.tables import read_table
 
-#: Words of a passage, and of how many neighbouring passages one is hashed at least (a power of two).
-PASSAGE, NEARBY = 32, 16
+#: Words that a run has at least, words of a sentence that is not cut, and neighbours (a power of two) of which one starts a piece.
+PASSAGE, SENTENCE, NEARBY = 18, 16, 8
 ENDS = np.zeros(256, bool)
 ENDS[[ord(c) for c in ".!?"]] = True
 
@@ -46,66 +49,108 @@ def sentence_starts(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def piece_starts(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """First words of all sentences and of the pieces of long ones, given the words' hashes and the sentences' first words."""
+    sizes = np.diff(np.r_[starts, len(words)])
+    n = len(words) - NEARBY + 1
+    if n < 1 or not (sizes > SENTENCE).any():
+        return starts
+    following = mix(words + np.r_[words[1:], words[:1]] * np.uint64(3))
+    least = (following & np.uint64(0xFFFFFFFF00000000)) + np.arange(len(words), dtype=np.uint64)
+    step = 1
+    while step < NEARBY:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    # A piece depends on the words of its sentence only.
+    left = np.repeat(np.where(sizes > SENTENCE, starts + sizes, 0), sizes)[:n] - np.arange(n)
+    chosen = (least[left > NEARBY] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return np.union1d(starts, chosen)
+
+
 def passages(hasher: WordHasher, raw: np.ndarray, at: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and hash of every passage, by position, and n + 1 offsets of the rows into them."""
+    """First word, end and hash of every hashed run, by position, and n + 1 offsets of the rows into them."""
     words, rows = hasher(raw, at)
     hasher.grow(len(words))
     total = np.r_[np.uint64(0), np.cumsum(words * hasher.powers[: len(words)], dtype=np.uint64)]
-    hashed = lambda a, b: mix((total[b] - total[a]) * hasher.inverses[a])
+    sentences = np.r_[sentence_starts(raw, at), len(words)]
+    borders = np.r_[piece_starts(words, sentences[:-1]), len(words)]
     row_start, row_end = np.repeat(rows[:-1], np.diff(rows)), np.repeat(rows[1:], np.diff(rows))
-    starts = sentence_starts(raw, at)
-    ends = np.r_[starts[1:], len(words)][: len(starts)]
-    heads, tails = starts[starts + PASSAGE <= row_end[starts]], (ends - PASSAGE)[ends - PASSAGE >= row_start[ends - 1]]
-    chosen = np.zeros(0, np.int64)
-    n = len(words) - PASSAGE + 1
-    if n >= NEARBY:
-        place = np.arange(n)
-        least = (hashed(place, place + PASSAGE) & np.uint64(0xFFFFFFFF00000000)) + place.astype(np.uint64)
-        step = 1
-        while step < NEARBY:
-            least = np.minimum(least[:-step], least[step:])
-            step *= 2
-        whole = np.arange(len(least)) + PASSAGE + NEARBY - 1 <= row_end[: len(least)]
-        chosen = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    long = np.unique(np.r_[heads, tails, chosen])
-    a, b = starts[: max(len(starts) - run + 1, 0)], ends[run - 1:]
-    short = (b <= row_end[a]) & (b - a < PASSAGE)
-    a, b = np.r_[long, a[short]], np.r_[long + PASSAGE, b[short]]
+    never = len(words) + PASSAGE
+
+    # From each border on: to the first border behind enough words or sentences.
+    start = borders[:-1]
+    behind = np.searchsorted(borders, start + PASSAGE)
+    enough = np.where(behind < len(borders), borders[np.minimum(behind, len(borders) - 1)], never)
+    place = np.searchsorted(sentences, start)
+    third = np.where((sentences[place] == start) & (place + run < len(sentences)), sentences[np.minimum(place + run, len(sentences) - 1)], never)
+    end = np.minimum(enough, third)
+    fits = end <= row_end[start]
+    first, last = start[fits], end[fits]
+
+    # Up to each border: from the last border before enough words or sentences.
+    end = borders[1:]
+    before = np.searchsorted(borders, end - PASSAGE, "right") - 1
+    enough = np.where(before >= 0, borders[np.maximum(before, 0)], -1)
+    place = np.searchsorted(sentences, end)
+    third = np.where((sentences[place] == end) & (place >= run), sentences[np.maximum(place - run, 0)], -1)
+    start = np.maximum(enough, third)
+    fits = start >= row_start[end - 1]
+    a, b = np.r_[first, start[fits]], np.r_[last, end[fits]]
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
-    return a, b, hashed(a, b), np.searchsorted(a, rows)
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    a, b = a[new], b[new]
+    return a, b, mix((total[b] - total[a]) * hasher.inverses[a]), np.searchsorted(a, rows)
+
+
+def _place() -> list[Column]:
+    """A document's place in the order of ids, nulls last, and a number that tells texts with one id apart."""
+    text = F.xxhash64("doc_id", "text")
+    last = F.lit(2**63 - 1) - F.pmod(text, F.lit(2**40))
+    return [F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"), text.bitwiseAND(F.lit(2**31 - 1)).cast("int").alias("part")]
 
 
 def _spans(docs: DataFrame, run: int) -> DataFrame:
-    """(key, doc_id, spans): the hashed passages of each document, in order."""
+    """(doc, part, again, spans, at): each document's different hashed passages and their positions, and whether one occurs again in it."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in byte_chunks(batches, "text", 500_000):
             _, _, hashes, ends = passages(hasher, *utf8(batch.column("text")), run)
-            spans = pa.ListArray.from_arrays(ends.astype(np.int32), hashes.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc_id"), spans], names=["key", "doc_id", "spans"])
-
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), "text")
-    return keyed.mapInArrow(rows, "key long, doc_id long, spans array<long>")
+            row = np.repeat(np.arange(batch.num_rows), np.diff(ends))
+            order = np.lexsort((hashes, row))
+            new = np.ones(len(order), bool)
+            new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (row[order[1:]] != row[order[:-1]])
+            first = np.sort(order[new])
+            counts = np.bincount(row[first], minlength=batch.num_rows)
+            offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
+            listed = lambda values: pa.ListArray.from_arrays(offsets, values)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("part"), pa.array(counts < np.diff(ends)),
+                 listed(hashes[first].view(np.int64)), listed((first - ends[row[first]]).astype(np.int32))],
+                names=["doc", "part", "again", "spans", "at"])
+
+    return docs.select(*_place(), "text").mapInArrow(rows, "doc long, part int, again boolean, spans array<long>, at array<int>")
 
 
 def _cutter(run: int):
-    """A function of text and the passages to remove from it."""
+    """A function of text and the positions of its passages that occurred in an earlier document."""
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         hasher, out = WordHasher(), texts.copy()
-        for i in np.flatnonzero(spans.notna().to_numpy()):
+        for i in np.flatnonzero((spans.notna() & texts.notna()).to_numpy()):
             data = texts.iloc[i].encode()
             raw, at = np.frombuffer(data, np.uint8), np.array([0, len(data)])
             starts, ends, hashes, _ = passages(hasher, raw, at, run)
-            later = np.zeros(len(starts), bool)
-            later[np.asarray(spans.iloc[i], np.int64)] = True
-            # Where a passage overlaps its own first occurrence, as in "ha ha ha", the common words stay.
+            earlier = np.zeros(len(starts), bool)
+            earlier[[k for k in spans.iloc[i] if k >= 0]] = True
             _, index, inverse = np.unique(hashes, return_index=True, return_inverse=True)
             before = index[inverse]
-            starts = np.where(later[before], starts, np.maximum(starts, ends[before]))
+            later = earlier[before] | (before < np.arange(len(starts)))
+            # Where a passage overlaps its own first occurrence, as in "ha ha ha", the common words stay.
+            starts = np.where(earlier[before], starts, np.maximum(starts, ends[before]))
             first, _ = WordHasher.starts(raw, at)
             change = np.zeros(len(first) + 1, np.int64)
             np.add.at(change, starts[later], 1)
@@ -120,26 +165,25 @@ def _cutter(run: int):
 def without_repeated_passages(docs: DataFrame, run: int = 3) -> DataFrame:
     """``docs`` with every repeated passage left only where it occurs first.
 
-    Passages are runs of ``run`` or more sentences, and any ``PASSAGE + NEARBY - 1`` or more words. Of
-    words that are shared from or to the middle of a sentence, up to ``NEARBY - 1`` may stay at that end.
-    All rows and columns stay; ``text`` loses the repeated words with the white space
+    Passages are runs of ``run`` sentences, or of fewer that have ``PASSAGE`` words; any 50 shared words hold one. Sentences
+    that are shared in part stay. All rows and columns stay; ``text`` loses the repeated sentences with the white space
     after them, and may become empty. A removed word is covered by at least one passage that
-    occurred before, by doc_id (null ids last) and then position; of different texts with
-    one id, that with the smaller hash counts as earlier. Rows with equal id and text count as one document. Words
-    are compared with A-Z as a-z and any ASCII white space between them. Null texts stay null.
+    occurred before, by doc_id (null ids last) and then position. Different texts with one id count as one document:
+    what only they share stays. Words are compared with A-Z as a-z and any ASCII white space between them. Null texts stay null.
     """
-    spark = docs.sparkSession
-    table = stage(_spans(docs, run), run_path(spark, "sentence_spans"))
-    spans = table.select("key", "doc_id", F.posexplode("spans").alias("at", "span"))
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "at")
-    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = (spans.select("span", "key", "at").join(repeated.select("span", F.struct("first.key", "first.at").alias("first")), "span")
-             .where(F.struct("key", "at") != F.col("first")).groupBy("key").agg(F.collect_set("at").alias("spans")))
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row")).join(later, "key", "left")
+    table = stage(_spans(docs, run), run_path(docs.sparkSession, "sentence_spans"))
+    # Counting needs no more than hash and document of each passage; only what repeats is sought again by position.
+    repeated = (table.select("doc", F.explode("spans").alias("span")).groupBy("span")
+                .agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("span", "first"))
+    spans = table.select("doc", "part", F.explode(F.arrays_zip("spans", "at")).alias("s")).select("doc", "part", F.col("s.spans").alias("span"), "s.at")
+    later = spans.join(repeated, "span").where("doc > first").select("doc", "part", "at")
+    later = later.unionByName(table.where("again").select("doc", "part", F.lit(-1).alias("at")))
+    later = later.groupBy("doc", "part").agg(F.collect_set("at").alias("spans"))
+    rows = docs.select(*_place(), F.struct("*").alias("row")).join(later, ["doc", "part"], "left")
     text = _cutter(run)(F.col("row.text"), F.col("spans"))
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with passages of three sentences, or of 47 words, kept only where they occur first."""
+    """All documents, with passages of three sentences, or of 50 words, kept only where they occur first."""
     return without_repeated_passages(read_table(spark, folder, "documents"))
