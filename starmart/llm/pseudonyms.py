@@ -24,10 +24,11 @@ EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+#: Other numbers may stand behind a card number, but one in front of 13 to 19 digits, or of four groups of four, is not part of it.
+CARD = r"(?!\d{1,12}[ -]\d{13,19}(?!\d)|(?:\d{1,3}|\d{5,12})[ -]\d{4}(?:[ -]\d{4}){3}(?!\d))\d(?:[ -]?\d){12,18}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
-#: A candidate starts where no letter or digit stands before it, and ends likewise.
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{PHONE}|{DATE}|{SOCIAL}|{ADDRESS}|{CARD})(?![A-Za-z0-9])|(?<![A-Za-z0-9._%+-]){EMAIL}"
+#: A candidate starts where no letter or digit stands before it, and ends likewise; a time may follow a date.
+CANDIDATE = rf"(?<![A-Za-z0-9])(?:{DATE}(?=T\d\d:)|(?:{PHONE}|{DATE}|{SOCIAL}|{ADDRESS}|{CARD})(?![A-Za-z0-9]))|(?<![A-Za-z0-9._%+-]){EMAIL}"
 
 
 def _shift(key: str, *parts: Column) -> Column:
@@ -63,6 +64,15 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(back, F.lit(0), lambda s, x: s + x), F.lit(10)).cast("string")
 
 
+def social(digits: Column, key: str) -> Column:
+    """Another valid social security number. Valid are the areas 001 to 899 but for 666, groups from 01 and serials from 0001."""
+    part = lambda at, n: F.substring(digits, F.lit(at), F.lit(n)).cast("long")
+    area = part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1)
+    a, b = permuted(area, (part(4, 2) - 1) * 9999 + part(6, 4) - 1, F.lit(898), F.lit(99 * 9999), key, F.lit("ssn"))
+    padded = lambda value, n: F.lpad(value.cast("string"), n, "0")
+    return F.concat_ws("-", padded(a + F.when(a > 664, 2).otherwise(1), 3), padded(F.floor(b / 9999) + 1, 2), padded(b % 9999 + 1, 4))
+
+
 def in_format(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in turn by ``digits``, and everything else kept."""
     marks = F.split(value, "")
@@ -95,6 +105,19 @@ def _words(value: Column, key: str) -> Column:
         lambda s: F.concat(s.a, s.b))
 
 
+def card_number(value: Column) -> Column:
+    """The longest beginning of ``value`` that is a valid card number and ends with a group of digits, or null."""
+    digits = lambda part: F.regexp_replace(part, "[^0-9]", "")
+
+    def valid(end: Column) -> Column:
+        part = digits(F.substring(value, F.lit(1), end))
+        return (F.substring(value, end + 1, F.lit(1)).isin("", " ", "-") & F.substring(value, end, F.lit(1)).rlike("[0-9]") & (F.length(part) >= 13)
+                & (F.right(part, F.lit(1)) == check_digit(F.substring(part, F.lit(1), F.length(part) - 1))))
+
+    ends = F.filter(F.sequence(F.length(value), F.lit(13), F.lit(-1)), valid)
+    return F.when(F.size(ends) > 0, F.substring(value, F.lit(1), ends[0]))
+
+
 def kind_of(value: Column) -> Column:
     """email, ip, date, ssn, phone or card for a valid value, and null for any other candidate."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -106,7 +129,7 @@ def kind_of(value: Column) -> Column:
                 F.lit(FIRST_DAY).cast("date"), F.lit("2099-12-31").cast("date")), "date"))
             .when(value.rlike(f"^{SOCIAL}$"), F.when(~value.rlike("^(000|666|9..)-|-00-|-0000$"), "ssn"))
             .when(value.rlike(f"^(?:{PHONE})$") & n.between(8, 15), "phone")
-            .when(value.rlike(f"^{CARD}$") & (F.right(digits, F.lit(1)) == check_digit(F.substring(digits, F.lit(1), n - 1))), "card"))
+            .when(value.rlike(f"^{CARD}$"), F.when(card_number(value).isNotNull(), "card")))
 
 
 def pseudonym(value: Column, kind: Column, key: str) -> Column:
@@ -119,7 +142,12 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     a, b = permuted(day % DAYS[0], F.floor(day / DAYS[0]), F.lit(DAYS[0]), F.lit(DAYS[1]), key, F.lit("date"))
     moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (b * DAYS[0] + a).cast("int")).cast("string")
-    card = permuted_digits(F.substring(digits, F.lit(1), n - 1), key, F.lit("card"))
+
+    def card(number: Column) -> Column:
+        bare = F.regexp_replace(number, "[^0-9]", "")
+        made = F.transform(F.array(permuted_digits(F.substring(bare, F.lit(1), F.length(bare) - 1), key, F.lit("card"))), lambda d: F.concat(d, check_digit(d)))
+        return F.concat(in_format(number, made[0]), F.substring(value, F.length(number) + 1, F.length(value)))
+
     code = F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?=[ .(-])", 1))
     phone = F.concat(F.substring(digits, F.lit(1), code), permuted_digits(F.substring(digits, code + 1, n), key, F.lit("phone")))
     user, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
@@ -127,17 +155,17 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     site = F.substring(host, F.lit(1), F.length(host) - F.length(top) - 1)
     return (F.when(kind == "email", F.concat(_words(user, key), F.lit("@"), _words(site, key), F.lit("."), top))
             .when(kind == "ip", address).when(kind == "date", moved)
-            .when(kind == "ssn", in_format(value, permuted_digits(digits, key, F.lit("ssn"))))
+            .when(kind == "ssn", social(digits, key))
             .when(kind == "phone", in_format(value, phone))
-            .when(kind == "card", in_format(value, F.concat(card, check_digit(card)))))
+            .when(kind == "card", F.transform(F.array(card_number(value)), card)[0]))
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal values in ``text`` replaced; all other columns stay as they are.
 
     Replaced are e-mail addresses, telephone numbers (with a country code, or ten digits with
-    separators), IPv4 addresses, ISO dates from 1900 to 2099, social security numbers
-    and payment card numbers with a valid check digit. Values that fail validation stay. Null stays
+    separators), IPv4 addresses, ISO dates from 1900 to 2099, also before a time, social security numbers
+    and payment card numbers with a valid check digit, also before a security code or expiry date. Values that fail validation stay. Null stays
     null. Anyone with ``key`` can undo the replacement, so keep it as secret as the texts.
     """
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
