@@ -21,6 +21,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,29 +36,75 @@ LENGTH, END = 4096, 2
 SHARD_IDS = 4_000_000
 #: Dimensions of a document's topic vector, and sampled documents per shard and in all at least.
 DIMENSIONS, PER_SHARD, SAMPLED = 128, 64, 4096
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Distinct words whose ids a task remembers, words that are encoded in one row, and the special token between them.
+REMEMBERED, ROW, BETWEEN, STOPS = 700_000, 1_000, "<|startoftext|>", tuple(".,;:!?")
 
 
 class WordTokenizer:
-    """Ids of a tokenizer that never joins text across a space, with each distinct word encoded once."""
+    """Ids of a tokenizer that never joins text across a space, with each distinct word encoded once.
+
+    Words are numbered by Arrow; the ids of all known words lie in one array, from which texts are put together.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set(chain.from_iterable(split))
-        if len(self.known) > REMEMBERED:
-            self.known = {"": ()}
-        new = list(words.difference(self.known))
-        self.known.update((w, tuple(e.ids)) for w, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)))
-        get = self.known.__getitem__
-        return [np.fromiter(chain(chain.from_iterable(map(get, w)), (END,)), np.uint32) for w in split]
+        self.between = self.library.token_to_id(BETWEEN)
+        self.last = np.zeros(self.library.get_vocab_size(), bool)
+        self.last[[i for token, i in self.library.get_vocab().items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.total, self.ids, self.starts, self.sizes = 0, [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new ``words``, which are encoded in long rows.
+
+        A word of letters gives one id that ends a part, and two with a stop behind it. Rows of other words have a special token between them.
+        """
+        kinds = [[], [], []]
+        for w in words:
+            kinds[0 if w.isalpha() else 1 if w[-1:] in STOPS and w[:-1].isalpha() else 2].append(w)
+        for kind, (ends, between) in zip(kinds, ((1, " "), (2, " "), (0, BETWEEN))):
+            for i in range(0, len(kind), ROW):
+                self.remember(kind[i: i + ROW], ends, between)
+        self.ids, self.starts, self.sizes = ([np.concatenate(x)] for x in (self.ids, self.starts, self.sizes))
+
+    def remember(self, row: list[str], ends: int, between: str) -> None:
+        ids = np.array(self.library.encode_batch_fast([between.join(row)], add_special_tokens=False)[0].ids, np.uint32)
+        if ends:
+            last = np.flatnonzero(self.last[ids])
+            sizes = np.diff(np.r_[-1, last[ends - 1:: ends]]) if len(last) == ends * len(row) else []
+        else:
+            cuts = np.flatnonzero(ids == self.between)
+            sizes = np.diff(np.r_[-1, cuts, len(ids)]) - 1
+            ids = np.delete(ids, cuts)
+        if len(sizes) != len(row):  # letters that the tokenizer reads as something else, or the special token itself in a word
+            apart = [e.ids for e in self.library.encode_batch_fast(row, add_special_tokens=False)]
+            sizes, ids = np.array([len(x) for x in apart]), np.fromiter(chain.from_iterable(apart), np.uint32)
+        self.places.update(zip(row, range(len(self.places), len(self.places) + len(row))))
+        self.starts.append(self.total + np.cumsum(sizes) - sizes)
+        self.sizes.append(sizes)
+        self.ids.append(ids)
+        self.total += len(ids)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text and ``END``. Null texts count as empty."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.to_pylist()
+        if len(self.places) > REMEMBERED:
+            self.forget()
+        self.learn([w for w in names if w not in self.places])
+        word = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[words.indices.to_numpy()]
+        sizes = self.sizes[0][word]
+        ends = np.r_[0, np.cumsum(sizes)]
+        flat = self.ids[0][np.repeat(self.starts[0][word] - ends[:-1], sizes) + np.arange(ends[-1])]
+        offsets = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [np.append(flat[a:b], np.uint32(END)) for a, b in zip(offsets, offsets[1:])]
 
 
 def tokenizer(path: str, made: dict = {}) -> WordTokenizer:
@@ -74,8 +121,8 @@ def tokenised(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(SparkFiles.get(name))
-        for batch in byte_chunks(batches, "text", 1_000_000):
-            ids = encode([t or "" for t in batch.column("text").to_pylist()])
+        for batch in byte_chunks(batches, "text", 4_000_000):
+            ids = encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array([len(x) for x in ids], pa.int64()),
                  pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())], names=["doc_id", "key", "size", "ids"])
