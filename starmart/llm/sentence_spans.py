@@ -3,7 +3,7 @@
 From each sentence on, and up to each sentence, the shortest run of sentences that has ``PASSAGE`` words, or
 that has three sentences, is hashed. A run that occurs more than once keeps its first occurrence, by document id and
 position; sentences that any later occurrence covers are removed. A sentence of more than ``SENTENCE`` words is cut into
-pieces that count as sentences. It is cut before words that have the least hash of ``NEARBY`` neighbours, so
+pieces; runs also start at each of these, and may end there. It is cut before words that have the least hash of ``NEARBY`` neighbours, so
 that the same words are cut alike wherever they stand.
 
 Any 50 words that two texts share hold a run that is hashed in both: sentences that only partly belong to them
@@ -87,12 +87,12 @@ def passages(hasher: WordHasher, raw: np.ndarray, at: np.ndarray, run: int) -> t
     fits = end <= row_end[start]
     first, last = start[fits], end[fits]
 
-    # Up to each border: from the last border before enough words or sentences.
-    end = borders[1:]
+    # Up to each sentence's end: from the last border before enough words or sentences.
+    end = sentences[1:]
     before = np.searchsorted(borders, end - PASSAGE, "right") - 1
     enough = np.where(before >= 0, borders[np.maximum(before, 0)], -1)
-    place = np.searchsorted(sentences, end)
-    third = np.where((sentences[place] == end) & (place >= run), sentences[np.maximum(place - run, 0)], -1)
+    place = np.arange(1, len(sentences))
+    third = np.where(place >= run, sentences[np.maximum(place - run, 0)], -1)
     start = np.maximum(enough, third)
     fits = start >= row_start[end - 1]
     a, b = np.r_[first, start[fits]], np.r_[last, end[fits]]
@@ -174,7 +174,7 @@ def without_repeated_passages(docs: DataFrame, run: int = 3) -> DataFrame:
     table = stage(_spans(docs, run), run_path(docs.sparkSession, "sentence_spans"))
     # Counting needs no more than hash and document of each passage; only what repeats is sought again by position.
     repeated = (table.select("doc", F.explode("spans").alias("span")).groupBy("span")
-                .agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("span", "first"))
+                .agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").select("span", "first"))
     spans = table.select("doc", "part", F.explode(F.arrays_zip("spans", "at")).alias("s")).select("doc", "part", F.col("s.spans").alias("span"), "s.at")
     later = spans.join(repeated, "span").where("doc > first").select("doc", "part", "at")
     later = later.unionByName(table.where("again").select("doc", "part", F.lit(-1).alias("at")))
