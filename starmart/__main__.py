@@ -35,10 +35,12 @@ from starmart.plans import (
     weekly_star,
 )
 from starmart.streaming import jobs as streaming_jobs
+from starmart.streaming import periods
 
 MODULES = [
     activity, approx_jobs, coverage, current_jobs, dated_star, history, id_jobs, incremental_jobs, models, quality_jobs,
-    report_changes, reports, search_jobs, site_load, star_jobs, text_jobs, typed_star, weekly_star, streaming_jobs,
+    report_changes, reports, search_jobs, site_load, star_jobs, text_jobs, typed_star, weekly_star,
+    streaming_jobs, periods,
 ]
 GATED = {"full_refresh_star", "full_refresh_from_text"}
 

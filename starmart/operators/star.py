@@ -47,14 +47,23 @@ def prefixed(dim: DataFrame, name: str, key: str = "id") -> DataFrame:
     )
 
 
-def star_join(fact: DataFrame, joins: list[tuple[DataFrame, str, str]]) -> DataFrame:
+def star_join(fact: DataFrame, joins: list[tuple[DataFrame, str, str]], shared: dict[str, list[str]] | None = None, parts: int = 64) -> DataFrame:
     """Inner-join the fact to each ``(dimension, name, fact_key)``.
 
     Keys compare as exact strings and nulls never match. A fact row that
-    matches k rows of a dimension appears k times.
+    matches k rows of a dimension appears k times. ``shared`` lists, by dimension,
+    ids that many fact and dimension rows have in common: their fact rows are dealt to ``parts``
+    parts, each of which meets a copy of the dimension rows, so no task makes all pairs.
     """
     out = fact
     for dim, name, fk in joins:
-        p = prefixed(dim, name)
-        out = out.join(p, out[fk] == p[f"__{name}_key"], "inner").drop(f"__{name}_key")
+        p, ids = prefixed(dim, name), (shared or {}).get(name)
+        if ids:
+            every = F.when(F.col(f"__{name}_key").isin(ids), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+            p = p.withColumn("__part", F.explode(every))
+            own = F.when(F.col(fk).isin(ids), F.pmod(F.xxhash64(*fact.columns), F.lit(parts)).cast("int")).otherwise(0)
+            out = out.withColumn("__own", own).join(p, (F.col(fk) == F.col(f"__{name}_key")) & (F.col("__own") == F.col("__part"))).drop("__own", "__part")
+        else:
+            out = out.join(p, out[fk] == p[f"__{name}_key"], "inner")
+        out = out.drop(f"__{name}_key")
     return out

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.immunization import STAR, in_source_order
 from starmart.operators.clean import staging
 from starmart.operators.star import build_star, build_table
+from starmart.session import run_path
+from starmart.sources.parquet import stage
 from starmart.sources.tables import read_manifest, read_table
 
 
@@ -32,6 +34,13 @@ def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return build_star(staged(spark, folder), STAR)
 
 
+def stored_star(spark: SparkSession, folder: str, job: str) -> dict[str, DataFrame]:
+    """The star stored once for a ``job`` that reads its tables several times."""
+    root = run_path(spark, job)
+    copy = stage(staged(spark, folder), f"{root}/staging.parquet")
+    return {name: stage(df, f"{root}/{name}.parquet") for name, df in build_star(copy, STAR).items()}
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return build_table(staged(spark, folder), STAR.table(name))
 

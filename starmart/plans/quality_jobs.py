@@ -29,12 +29,12 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_dimension_ids(spark: SparkSession, folder: str) -> DataFrame:
-    s = inputs.star(spark, folder)
+    s = inputs.stored_star(spark, folder, "duplicate_dimension_ids")
     return reduce(DataFrame.unionByName, [duplicate_keys(s[d.name], "id", d.name) for d in STAR.dimensions])
 
 
 def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    s = inputs.star(spark, folder)
+    s = inputs.stored_star(spark, folder, "orphan_fact_keys")
     fact = s["immunization"]
     return reduce(
         DataFrame.unionByName,
@@ -212,7 +212,7 @@ def conform_patient_types(spark: SparkSession, folder: str) -> DataFrame:
 def column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared star column with its description, nulls and cast failures."""
     declared = read_table(spark, folder, "declared_columns")
-    s = inputs.star(spark, folder)
+    s = inputs.stored_star(spark, folder, "column_catalog")
     stats = reduce(
         DataFrame.unionByName,
         [column_stats(s[t.name], t.name, declared_types(declared, t.name)) for t in STAR.tables],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import inputs
 from starmart.plans.star_jobs import full_refresh
-from starmart.session import run_path, work_path
+from starmart.session import progress_root, run_path
 from starmart.sources.csv_text import bad_lines, drift, parse
 from starmart.sources.parquet import stage
 from starmart.sources.tables import read_table
@@ -35,4 +35,4 @@ def full_refresh_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """The gated full load with the parsed text files in place of the feed table."""
     allowed = inputs.allowlist(spark, folder)
     parsed = parse(_lines(spark, folder), allowed).drop("arquivo", "linha")
-    return full_refresh(spark, parsed, allowed, work_path(spark, "star_from_text")).report
+    return full_refresh(spark, parsed, allowed, progress_root(spark, "star_from_text", folder)).report

@@ -1,13 +1,15 @@
 """Streaming jobs end equal to their batch counterparts, also across a restart."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from starmart.immunization import SOURCE_ORDER
 from starmart.plans import search_jobs, star_jobs
-from starmart.streaming import jobs
+from starmart.streaming import jobs, periods
 from tests.helpers import assert_same_rows, spark_rows
+from tests.test_history_coverage import day, dose, feed
 
 
 def _land(feed, landing, lotes, name):
@@ -52,3 +54,24 @@ def test_watermarked_counts_never_exceed_running_counts(spark, sf001):
     closed = {(r["dose_date"], r["vacina_codigo"]): r["doses"] for r in jobs.stream_daily_doses_watermark(spark, sf001).collect()}
     running = {(r["dose_date"], r["vacina_codigo"]): r["doses"] for r in jobs.stream_daily_doses(spark, sf001).collect()}
     assert closed and all(v <= running[k] for k, v in closed.items())
+
+
+def test_periods_equal_a_loop_across_a_restart(spark, feed, scratch):
+    """Made-up doses of three sites that arrive in two parts, the second of which joins periods."""
+    pick = random.Random(9)
+    made = [(f"r{i}", pick.choice(["1", "2", None]), pick.randrange(150), pick.choice([0, 3, 365, 366, -1])) for i in range(120)]
+    rows = [dose(r, "p", given, given + wait, estabelecimento_valor=site) for r, site, given, wait in made]
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    for part in (rows[:70], rows[70:] + rows[:5]):
+        feed(*part).write.mode("append").parquet(landing)
+        out = periods.run_active_periods(spark, jobs.landing_stream(spark, landing, feed(rows[0]).schema), root)
+    want, counted = {}, 0
+    for site in ("1", "2", None):
+        last = None
+        for d in sorted(d for r, s, d, wait in made + made[:5] if s == site and 0 <= wait <= 365):
+            first = d if last is None or d - last > 7 else first
+            want[site, first] = (d, want.get((site, first), (0, 0))[1] + 1)
+            last, counted = d, counted + 1
+    start = day(0).date()
+    got = {(r[0], (r.first_day - start).days): ((r.last_day - start).days, r.doses) for r in out.collect()}
+    assert got == want and spark.read.parquet(f"{root}/set_aside").count() == len(rows) + 5 - counted
