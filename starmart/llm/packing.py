@@ -37,7 +37,7 @@ SHARD_IDS = 4_000_000
 #: Dimensions of a document's topic vector, and sampled documents per shard and in all at least.
 DIMENSIONS, PER_SHARD, SAMPLED = 128, 64, 4096
 #: Distinct words whose ids a task remembers, words that are encoded in one row, and the special token between them.
-REMEMBERED, ROW, BETWEEN, STOPS = 700_000, 1_000, "<|startoftext|>", tuple(".,;:!?")
+REMEMBERED, ROW, BETWEEN, STOPS = 400_000, 1_000, "<|startoftext|>", tuple(".,;:!?")
 
 
 class WordTokenizer:
@@ -121,7 +121,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(SparkFiles.get(name))
-        for batch in byte_chunks(batches, "text", 4_000_000):
+        for batch in byte_chunks(batches, "text", 2_000_000):
             ids = encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array([len(x) for x in ids], pa.int64()),
