@@ -89,7 +89,7 @@ class PieceEncoder:
             while at < len(data):
                 size, new = self.map.longest(data, at)
                 if not size:
-                    size = 1 + sum(1 for b in data[at + 1: at + 4] if b & 0xC0 == 0x80) if data[at] >= 0xC0 else 1
+                    size = 1 + (data[at] >= 0xC0) + (data[at] >= 0xE0) + (data[at] >= 0xF0)
                     new = data[at: at + size]
                 out.append(new)
                 source += [at] * len(new)
