@@ -25,6 +25,7 @@ from starmart.plans import (
     incremental_jobs,
     models,
     quality_jobs,
+    release,
     report_changes,
     reports,
     search_jobs,
@@ -35,12 +36,12 @@ from starmart.plans import (
     weekly_star,
 )
 from starmart.streaming import jobs as streaming_jobs
-from starmart.streaming import periods
+from starmart.streaming import notices, periods, recent_doses
 
 MODULES = [
-    activity, approx_jobs, coverage, current_jobs, dated_star, history, id_jobs, incremental_jobs, models, quality_jobs,
+    activity, approx_jobs, coverage, current_jobs, dated_star, history, id_jobs, incremental_jobs, models, quality_jobs, release,
     report_changes, reports, search_jobs, site_load, star_jobs, text_jobs, typed_star, weekly_star,
-    streaming_jobs, periods,
+    streaming_jobs, notices, periods, recent_doses,
 ]
 GATED = {"full_refresh_star", "full_refresh_from_text"}
 

@@ -22,8 +22,8 @@ def timely(days: int = 365) -> Column:
     return F.coalesce(dose.between(F.date_sub(received, days), received), F.lit(False))
 
 
-def daily_site_counts(feed: DataFrame) -> DataFrame:
-    return feed.where(timely()).groupBy(SITE, to_date("vacina_dataaplicacao").alias("day")).agg(F.count("*").alias("doses"))
+def daily_site_counts(feed: DataFrame, days: int = 365) -> DataFrame:
+    return feed.where(timely(days)).groupBy(SITE, to_date("vacina_dataaplicacao").alias("day")).agg(F.count("*").alias("doses"))
 
 
 def active_periods(daily: DataFrame, pause: int = 7) -> DataFrame:

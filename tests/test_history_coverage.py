@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from starmart.immunization import SOURCE_ORDER, STAR
-from starmart.plans import coverage, current_jobs, history, typed_star, weekly_star
+from starmart.plans import coverage, current_jobs, history, release, typed_star, weekly_star
 from starmart.sources.parquet import current_folder
 
 ALLOWED = list(SOURCE_ORDER)
@@ -108,3 +108,16 @@ def test_stopped_loads_run_again(spark, feed, scratch, monkeypatch):
         load(rows)
     assert result(weekly_star.load_report(spark, scratch + "/star")) == [(1, 0, 1, 1, 1, 1, 1, 1), (2, 0, 0, 0, 0, 0, 1, 1), (3, 1, 0, 0, 0, 0, 0, 0)]
     assert current_jobs.read_current_state(spark, scratch + "/state").count() == 4
+
+
+def test_small_groups_are_released_more_coarsely(spark, scratch):
+    def people(n, born, city, until=None):
+        return [(born, "f ", "SP", city, until)] * n
+
+    rows = [*people(5, "1990-01-01", "Sé"), *people(4, "1990-01-02", "SÉ"), *people(1, "1990-03-01T00", "Sé"), *people(3, "1991-01-01", "A"),
+            *people(2, "1991-05-01", "B"), *people(4, "1992-01-01", "A"), *people(1, "1993-01-01", "B"), *people(4, "old", "A"),
+            *people(9, "1990-01-01", "A", day(0).date())]
+    periods = spark.createDataFrame(rows, "birthdate string, gender string, state string, city string, valid_to date")
+    assert result(release.coarsened_groups(periods, scratch + "/release")) == [
+        ("1990", "F", "SP", "SÉ", 5), ("1990-01-01", "F", "SP", "SÉ", 5), ("1990s", "F", "SP", None, 5), ("1991", "F", "SP", None, 5)]
+    assert result(spark.read.parquet(scratch + "/release/withheld")) == [(4,)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.immunization import SOURCE_ORDER
 from starmart.plans import search_jobs, star_jobs
-from starmart.streaming import jobs, periods
+from starmart.streaming import jobs, notices, periods, recent_doses
 from tests.helpers import assert_same_rows, spark_rows
 from tests.test_history_coverage import day, dose, feed
 
@@ -75,3 +75,52 @@ def test_periods_equal_a_loop_across_a_restart(spark, feed, scratch):
     start = day(0).date()
     got = {(r[0], (r.first_day - start).days): ((r.last_day - start).days, r.doses) for r in out.collect()}
     assert got == want and spark.read.parquet(f"{root}/set_aside").count() == len(rows) + 5 - counted
+
+
+def test_notices_equal_a_loop_across_restarts(spark, feed, scratch):
+    """Made-up first and second doses that arrive in order, in four parts cut anywhere."""
+    pick = random.Random(5)
+    made = []
+    for i in range(260):
+        received = pick.randrange(300)
+        label = pick.choice(["1ª Dose", "1ª Dose", " 2ª Dose", "Reforço", None])
+        made.append((received, f"p{pick.randrange(60)}", received - pick.choice([0, 0, 4, 100, 365, 366, -1]), label))
+    made.sort(key=lambda r: r[0])
+    made += [(300, "null", 300, "1ª Dose")]
+    rows = [dose(f"r{i}", p, given, received, vacina_descricao_dose=label) for i, (received, p, given, label) in enumerate(made)]
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    for a, b in ((0, 90), (90, 91), (91, 200), (200, len(rows))):
+        feed(*rows[a:b]).write.mode("append").parquet(landing)
+        out = notices.run_notices(spark, jobs.landing_stream(spark, landing, feed(rows[0]).schema), root)
+    want = set()
+    for person in {r[1] for r in made} - {"null"}:
+        own = [r for r in made if r[1] == person]
+        firsts = [(received, given) for received, _, given, label in own if label == "1ª Dose" and 0 <= received - given <= 365]
+        if firsts:
+            received, given = min(firsts)
+            notice = max(given + 84, received)
+            if notice < 300 and not any(r[3] == " 2ª Dose" and r[0] <= notice for r in own):
+                want.add((person, day(given).date(), day(notice).date()))
+    got = [tuple(r) for r in out.collect()]
+    assert len(want) > 10 and set(got) == want and len(got) == len(want)
+
+
+def test_recent_doses_equal_a_loop_across_a_restart(spark, feed, scratch):
+    """Made-up doses and bed reports, of which the second part holds doses for earlier reports."""
+    pick = random.Random(6)
+    made = [(pick.choice(["1", "2", None]), pick.randrange(60), pick.choice([0, 3, 14, 15, -1])) for _ in range(150)]
+    doses = [dose(f"r{i}", "p", given, given + wait, estabelecimento_valor=site) for i, (site, given, wait) in enumerate(made)]
+    asked = [(i, pick.choice(["1", "2", "3"]), pick.randrange(70)) for i in range(30)]
+    body = '{"hits": {"hits": [{"_id": "h", "_source": {"cnes": "%s", "leitosUti": 9, "ocupadosUti": 4}}, {"_id": "g", "_source": {"cnes": "1", "excluido": true}}]}}'
+    schema = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/search_responses.parquet").schema
+    answers = [{"resposta_id": i, "buscado_em": day(n), "status_http": 200, "corpo": body % site} for i, site, n in asked]
+    answers = [tuple(a.get(c) for c in schema.names) for a in answers]
+    for part in (slice(0, 80), slice(80, None)):
+        feed(*doses[part]).write.mode("append").parquet(f"{scratch}/doses")
+        spark.createDataFrame(answers[:20] if part.start == 0 else answers[15:], schema).write.mode("append").parquet(f"{scratch}/answers")
+        out = recent_doses.run_recent_doses(spark, jobs.landing_stream(spark, f"{scratch}/doses", feed(doses[0]).schema),
+                                            jobs.landing_stream(spark, f"{scratch}/answers", schema), f"{scratch}/out")
+    want = {i: sum(s == site and 0 <= n - given <= 14 and 0 <= wait <= 14 for s, given, wait in made) for i, site, n in asked}
+    got = out.collect()
+    assert {r.resposta_id: r.doses for r in got} == want and len(got) == 30 and got[0].leitosUti == 9
+    assert spark.read.parquet(f"{scratch}/out/set_aside").count() == sum(not 0 <= wait <= 14 for *_, wait in made)
