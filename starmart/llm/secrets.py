@@ -1,10 +1,11 @@
 """Find credentials in texts, by fixed patterns and by formats learnt from what they match.
 
-The fixed patterns give labelled credentials. Grammar inference turns a sample of these into a
+The fixed patterns give labelled credentials. Grammar inference turns a sample of each kind into a
 probabilistic automaton: their prefix tree is built over character classes, and states
-are merged as long as their continuations are statistically compatible. A second automaton is
-learnt from ordinary long words. A string that the first explains better than the second is
-reported too, although no pattern names it.
+are merged as long as their continuations are statistically compatible. One more automaton is
+learnt from ordinary long words. A string is reported too, although no pattern names it, if it is about as
+likely under the format of a kind as that kind's own strings are, and likelier than as an ordinary word.
+Only formats that occur with a label somewhere in the texts can be learnt.
 """
 
 from __future__ import annotations
@@ -153,11 +154,40 @@ def infer(words: list[str], alpha: float = 0.05) -> Automaton:
     return Automaton(move, np.log(cost / cost.sum(1, keepdims=True)))
 
 
-def learn_formats(docs: DataFrame, per_kind: int = 400) -> tuple[Automaton, Automaton] | None:
-    """Automata of credentials and of ordinary long words, from at most ``per_kind`` distinct strings of each kind.
+@dataclass
+class Format:
+    """What the credentials of one kind look like, and how likely they usually are."""
+
+    automaton: Automaton
+    usual: float
+    slack: float
+    shortest: int
+
+    def fits(self, words: list[str], ordinary: np.ndarray, margin: float) -> np.ndarray:
+        """Which words are long enough, as likely as the kind's own strings, and by ``margin`` likelier than as ``ordinary`` words."""
+        score, sizes = self.automaton.log_likelihood(words), np.array([len(w) for w in words])
+        return (sizes >= self.shortest) & (score >= self.usual - self.slack / np.sqrt(sizes)) & (score - ordinary > margin)
+
+
+def learn_format(words: list[str]) -> Format:
+    """Learn from four fifths of ``words`` and measure on the rest how far their likelihood varies.
+
+    A mean over more characters varies less, so deviations are scaled by the root of the length. Up to a tenth of the
+    strings may be of another format without widening the range.
+    """
+    automaton, tried = infer([w for i, w in enumerate(words) if i % 5]), words[::5]
+    score = automaton.log_likelihood(tried)
+    usual = float(np.median(score))
+    off = np.abs(score - usual) * np.sqrt([len(w) for w in tried])
+    return Format(automaton, usual, max(1.5, 2 * float(np.quantile(off, 0.9))), min(map(len, words)))
+
+
+def learn_formats(docs: DataFrame, per_kind: int = 400, least: int = 20) -> tuple[list[Format], Automaton] | None:
+    """Formats of the kinds of credentials, and the automaton of ordinary long words.
 
-    The strings with the smallest hashes are taken from all texts. None if the texts hold no
-    credential or no other long word.
+    Each is learnt from at most ``per_kind`` distinct strings of up to 200 characters, those with the smallest hashes
+    in all texts. A kind with fewer than ``least`` strings has no format. None if no kind has one or
+    the texts hold no other long word.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,20 +207,22 @@ def learn_formats(docs: DataFrame, per_kind: int = 400) -> tuple[Automaton, Auto
                                          names=["kind", "mark", "word"])
 
     found = docs.select("text").mapInArrow(rows, "kind long, mark string, word string").distinct()
-    words: dict[bool, list[str]] = {True: [], False: []}
+    words: dict[int, list[str]] = {kind: [] for kind in range(4)}
     place = F.row_number().over(Window.partitionBy("kind").orderBy("mark", "word"))
     for row in found.withColumn("place", place).where(F.col("place") <= per_kind).orderBy("kind", "place").collect():
-        words[row["kind"] < 3].append(row["word"])
-    return (infer(words[True]), infer(words[False])) if words[True] and words[False] else None
+        words[row["kind"]].append(row["word"])
+    ordinary = words.pop(3)
+    formats = [learn_format(w) for w in words.values() if len(w) >= least]
+    return (formats, infer(ordinary)) if formats and ordinary else None
 
 
-def find_secrets(docs: DataFrame, formats: tuple[Automaton, Automaton] | None, margin: float = 0.3) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: tuple[list[Format], Automaton] | None, margin: float = 0.3) -> DataFrame:
     """One row per document with the number of pattern matches of each kind and all spans.
 
     ``spans`` lists kind:start:end by start and then kind, in code points with the end exclusive.
     base_sha256 is the hash of that list without learnt spans. A learnt span is a run of 12 or more
-    credential characters, apart from all matches, whose mean log-likelihood per character as a credential is
-    higher by ``margin`` than as an ordinary word. Null texts count as empty.
+    credential characters, apart from all matches, that fits the format of a kind and whose mean log-likelihood
+    per character there is higher by ``margin`` than as an ordinary word. Null texts count as empty.
     """
     names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
     types = [pa.int64()] * 4 + [pa.string()] * 2
@@ -205,8 +237,8 @@ def find_secrets(docs: DataFrame, formats: tuple[Automaton, Automaton] | None, m
             base = [list(s) for s in out]
             if words:
                 texts = [w[3] for w in words]
-                gain = formats[0].log_likelihood(texts) - formats[1].log_likelihood(texts)
-                for j in np.flatnonzero(gain > margin):
+                ordinary = formats[1].log_likelihood(texts)
+                for j in np.flatnonzero(np.any([f.fits(texts, ordinary, margin) for f in formats[0]], axis=0)):
                     out[words[j][0]].append((words[j][1], 3, words[j][2]))
             line = lambda spans: ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted(spans))
             count = lambda kind: [sum(s[1] == kind for s in spans) for spans in base]
