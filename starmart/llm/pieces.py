@@ -73,6 +73,9 @@ class PieceEncoder:
         self.leading_space, self.single_spaces = rules.add_dummy_prefix, rules.remove_extra_whitespaces
         self.library = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         self.starts = np.array([p.piece.startswith(SPACE) for p in proto.pieces])
+        #: Bytes of normalised text that each piece stands for; -1 for the unknown piece, which stands for any run.
+        self.sizes = np.array([1 if self.library.is_byte(i) else -1 if self.library.is_unknown(i) else len(p.piece.replace(SPACE, " ").encode())
+                               for i, p in enumerate(proto.pieces)], np.int64)
         #: Words are segmented on their own only if no piece holds a space behind other text.
         self.by_word = (rules.escape_whitespaces and not proto.trainer_spec.treat_whitespace_as_suffix
                         and not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces))
@@ -148,34 +151,43 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids that the library gives for each text."""
-        split = [self.words(self.normalise(t)[0]) for t in texts]
+        return [ids for ids, _ in self.encode_with_places(texts)]
+
+    def encode_with_places(self, texts: list[str]) -> Iterator[tuple[list[int], np.ndarray]]:
+        """The ids that the library gives for each text, and (first byte, end) of each piece in the original text."""
+        normal = [self.normalise(t) for t in texts]
+        split = [self.words(text) for text, _ in normal]
         self.segment([w for words in split for w in words])
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        for words, (text, source) in zip(split, normal):
+            ids = list(chain.from_iterable(map(self.known.__getitem__, words)))
+            yield ids, self.places(ids, text, source)
+
+    def places(self, ids: list[int], normal: str, source: np.ndarray) -> np.ndarray:
+        """Project pieces of the normalised text onto the ``source`` bytes; inserted characters have no bytes."""
+        sizes = self.sizes[np.array(ids, np.int64)]
+        unknown = np.flatnonzero(sizes < 0)
+        if len(unknown):
+            data, at, last = normal.encode(), 0, 0
+            for i in unknown:
+                at += int(sizes[last:i].sum())
+                sizes[i], last = self._unknown(data, at), i
+        ends = np.cumsum(sizes)
+        return np.stack([source[ends - sizes], source[ends]], axis=1)
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """(id, first byte, end) of each piece in the original text; inserted characters have no bytes."""
-        normal, source = self.normalise(text)
-        out, at = [], 0
-        for i in self.encode([text])[0]:
-            piece = self.library.id_to_piece(i)
-            if self.library.is_byte(i):
-                size = 1
-            elif self.library.is_unknown(i):
-                size = self._unknown(normal, at)
-            else:
-                size = len(piece.replace(SPACE, " ").encode())
-            out.append((i, int(source[at]), int(source[at + size])))
-            at += size
-        return out
+        """(id, first byte, end) of each piece in the original text."""
+        ids, places = next(self.encode_with_places([text]))
+        return [(i, a, b) for i, (a, b) in zip(ids, places.tolist())]
 
-    def _unknown(self, normal: str, at: int) -> int:
+    def _unknown(self, data: bytes, at: int) -> int:
         """Bytes of the run of characters from ``at`` that the model does not know."""
-        size = 0
-        for c in normal.encode()[at:].decode():
-            if size and self.library.piece_to_id(c.replace(" ", SPACE)) != self.library.unk_id():
+        end = at
+        while end < len(data):
+            size = 1 + (data[end] >= 0xC0) + (data[end] >= 0xE0) + (data[end] >= 0xF0)
+            if end > at and self.library.piece_to_id(data[end: end + size].decode().replace(" ", SPACE)) != self.library.unk_id():
                 break
-            size += len(c.encode())
-        return size
+            end += size
+        return end - at
 
 
 def encoder(path: str, made: dict = {}) -> PieceEncoder:
@@ -187,8 +199,9 @@ def encoder(path: str, made: dict = {}) -> PieceEncoder:
 
 
 def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
-    """Number and hash of each text's piece ids, and the hash of the text that they decode to.
+    """Number and hash of each text's piece ids, the hash of the text that they decode to, and that of the pieces' places.
 
+    ``spans_sha256`` is taken over the first byte and end of each piece in the text's UTF-8 bytes, as little-endian 64-bit numbers.
     ``model_path`` is a sentencepiece model that Spark's driver can read; Spark ships it to the
     executors. Null texts count as empty and have no ids.
     """
@@ -199,15 +212,16 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
         pieces = encoder(SparkFiles.get(name))
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in byte_chunks(batches, "text", 1_000_000):
-            ids = pieces.encode([t or "" for t in batch.column("text").to_pylist()])
+            ids, places = zip(*pieces.encode_with_places([t or "" for t in batch.column("text").to_pylist()]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
                  pa.array([sha(",".join(map(str, x))) for x in ids]),
-                 pa.array([sha(pieces.library.decode(x) if x else "") for x in ids])],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                 pa.array([sha(pieces.library.decode(x) if x else "") for x in ids]),
+                 pa.array([hashlib.sha256(x.astype("<i8").tobytes()).hexdigest() for x in places])],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        rows, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string")
 
 
 def piece_spans(docs: DataFrame, model_path: str) -> DataFrame:
