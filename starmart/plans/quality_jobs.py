@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.convert import to_date, to_int, utc_date
 from starmart.immunization import BATCH, RECEIVED_AT, RECORD_ID, STAR
-from starmart.operators.clean import any_null, filter_any_null
+from starmart.operators import dependencies
+from starmart.operators.clean import any_null, filter_any_null, staging
 from starmart.operators.conform import column_stats, conform, declared_types, rejects
 from starmart.operators.cube import count_by, join_weighted
 from starmart.operators.quality import duplicate_keys, orphan_keys, profile
 from starmart.operators.star import build_star
 from starmart.plans import inputs
+from starmart.plans.current_jobs import current
 from starmart.plans.inputs import STAR_SQL, sql_date, sql_int
 from starmart.plans.star_jobs import full_refresh
 from starmart.session import run_path
@@ -28,6 +30,12 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile(inputs.feed(spark, folder))
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which staged columns of current records determine which others, to choose and check the keys of the star's dimensions."""
+    records = staging(current(spark, folder), inputs.allowlist(spark, folder), STAR.fills)
+    return dependencies.column_dependencies(records, run_path(spark, "column_dependencies"))
+
+
 def duplicate_dimension_ids(spark: SparkSession, folder: str) -> DataFrame:
     s = inputs.stored_star(spark, folder, "duplicate_dimension_ids")
     return reduce(DataFrame.unionByName, [duplicate_keys(s[d.name], "id", d.name) for d in STAR.dimensions])

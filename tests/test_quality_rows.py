@@ -1,9 +1,12 @@
 """Checks of loads and tables on hand-written rows, all made up for these tests, with answers counted by hand."""
 
+import random
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from starmart.operators.dependencies import column_dependencies
 from starmart.operators.matching import capped
 from starmart.operators.quality import duplicate_keys, orphan_keys, profile
 from starmart.operators.star import star_join
@@ -49,3 +52,29 @@ def test_shared_ids_meet_every_row_in_several_tasks(spark):
     plain, dealt = (star_join(fact, [(dim, "who", "p")], shared) for shared in (None, {"who": ["null", ""]}))
     assert rows(dealt) == rows(plain) and dealt.columns == plain.columns and dealt.count() == 1002
     assert "__own" in dealt._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dependencies_equal_brute_force(spark, scratch):
+    """Made-up rows of six columns: a code with its name and one misspelling, a sum of two others, a near constant and a key."""
+    pick = random.Random(2)
+    made = []
+    for i in range(600):
+        a, b = pick.randrange(8), pick.choice([None, 0, 1, 2])
+        made.append((str(a), "odd" if i == 5 else f"name {a % 5}", None if b is None else str(b), str(a + (b or 0)), "x" if i % 200 else "y", str(i)))
+    names = list("abcdef")
+    want = {}
+    for size in range(3):
+        for given in combinations(range(6), size):
+            for column in set(range(6)) - set(given):
+                groups = {}
+                for row in made:
+                    groups.setdefault(tuple(row[g] for g in given), Counter())[row[column]] += 1
+                off = sum(sum(g.values()) - max(g.values()) for g in groups.values())
+                shared = sum(n for g in groups.values() if (n := sum(g.values())) > 1 or not given)
+                smaller = any((part, column) in want for n in range(size) for part in combinations(given, n))
+                if shared and off <= 0.01 * shared and not smaller:
+                    want[given, column] = (off, shared)
+    got = column_dependencies(spark.createDataFrame(made, ", ".join(f"{c} string" for c in names)), scratch + "/found")
+    found = {(tuple(names.index(c) for c in r[:2] if c), names.index(r.dependent)): (r.exceptions, r.shared_rows) for r in got.collect()}
+    assert found == want and {len(given) for given, _ in want} == {0, 1, 2}
+    assert column_dependencies(got.limit(0), scratch + "/none").count() == 0
