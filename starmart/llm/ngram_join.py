@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import STEP, WordHasher, byte_chunks, mix, shingles, utf8
-from starmart.llm.components import connected
+from starmart.operators.components import connected
 from starmart.session import run_path
 from starmart.sources.parquet import stage
 from starmart.sources.tables import read_table

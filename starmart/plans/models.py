@@ -17,13 +17,15 @@ from starmart.functions.convert import to_date, to_int, utc_date
 from starmart.functions.text import canonical, normalized_name, upper_trim
 from starmart.immunization import FIRST_DOSE, SECOND_DOSE, STAR
 from starmart.operators.clean import present_id
+from starmart.operators.components import connected
 from starmart.operators.lookup import join_lookup
 from starmart.operators.star import build_table
 from starmart.plans import inputs
 from starmart.plans.activity import age_band, dated
 from starmart.plans.current_jobs import current
 from starmart.plans.reports import institution_vaccine_counts
-from starmart.session import shared_dir
+from starmart.session import run_path
+from starmart.sources.parquet import stage
 
 
 # Weekly forecast ---------------------------------------------------------
@@ -152,8 +154,8 @@ def second_dose_return_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # Record linkage ----------------------------------------------------------
 
-def link_keys(records: DataFrame) -> DataFrame:
-    """Edges from each record to the keys that identify a person.
+def person_keys(records: DataFrame) -> DataFrame:
+    """``records`` with ``keys``: what identifies the person of each record.
 
     A usable patient id is one key; birth date, sex, residence city and state
     and the vaccination site together are another. Without the site, strangers of
@@ -163,61 +165,46 @@ def link_keys(records: DataFrame) -> DataFrame:
     sex = upper_trim("paciente_enumsexobiologico")
     city, state = normalized_name("paciente_endereco_nmmunicipio"), upper_trim("paciente_endereco_uf")
     attrs_ok = F.col("estabelecimento_valor").isNotNull() & birth.isNotNull() & sex.isin("F", "M") & city.isNotNull() & state.isNotNull()
-    by_id = records.where(present_id("paciente_id")).select(
-        "documento_id", F.concat(F.lit("id:"), "paciente_id").alias("key")
-    )
-    by_attrs = records.where(attrs_ok).select(
-        "documento_id",
-        F.concat_ws("|", F.lit("attrs"), birth.cast("string"), sex, city, state, "estabelecimento_valor").alias("key"),
-    )
-    return by_id.unionByName(by_attrs).distinct()
+    by_id = F.when(present_id("paciente_id"), F.concat(F.lit("id:"), "paciente_id"))
+    by_attrs = F.when(attrs_ok, F.concat_ws("|", F.lit("attrs"), birth.cast("string"), sex, city, state, "estabelecimento_valor"))
+    return records.withColumn("keys", F.array_compact(F.array(by_id, by_attrs)))
 
 
-def _ensure_checkpoints(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/starmart/_checkpoints")
+def link_keys(records: DataFrame) -> DataFrame:
+    """Edges from each record to the keys that identify its person: (documento_id, key)."""
+    return person_keys(records).select("documento_id", F.explode("keys").alias("key")).distinct()
 
 
-def connected_records(records: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components of records linked through shared keys.
-
-    Label propagation: every record starts with its own id; each round a
-    key takes the smallest label of its records and a record the smallest
-    label of its keys. Minimums combine map-side, so a key shared by a large
-    share of the records costs no more than others, and no pairs within a
-    key are formed. Each round's labels are checkpointed to the shared
-    folder, which keeps the plan short and survives lost executors. Rounds run
-    until no label changes.
+def people(records: DataFrame) -> DataFrame:
+    """``records`` with ``person_id`` and ``linked_records`` in place of ``keys``.
+
+    Records linked through shared keys, directly or over others, are one person, named by the smallest record id.
+    Only keys that occur together in a record are linked with one another, so the rounds that find the
+    groups handle pairs of numbers and not records. A key's number is its 64-bit hash. The numbered records are
+    stored once, and the hottest key costs no more than others.
     """
-    spark = records.sparkSession
-    _ensure_checkpoints(spark)
-    labels = records.select("documento_id", F.col("documento_id").alias("person_id")).distinct().checkpoint()
-    edges = edges.checkpoint()
-    while True:
-        key_labels = edges.join(labels, "documento_id").groupBy("key").agg(F.min("person_id").alias("kl"))
-        via = edges.join(key_labels, "key").groupBy("documento_id").agg(F.min("kl").alias("kl"))
-        new = labels.join(via, "documento_id", "left").select(
-            "documento_id", F.least("person_id", F.coalesce("kl", "person_id")).alias("person_id")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("person_id", "old"), "documento_id").where(
-            F.col("old") != F.col("person_id")
-        )
-        labels = new
-        if changed.isEmpty():
-            return labels
+    numbered = records.withColumn("keys", F.array_sort(F.transform("keys", lambda key: F.xxhash64(key))))
+    # A record without keys is a group of its own.
+    numbered = numbered.withColumn("node", F.coalesce(F.get("keys", F.lit(0)), F.xxhash64(F.lit("record"), "documento_id")))
+    numbered = stage(numbered, run_path(records.sparkSession, "people"))
+    roots = connected(numbered.where("size(keys) > 1").select(F.col("node").alias("a"), F.explode("keys").alias("b")))
+    nodes = numbered.groupBy("node").agg(F.min("documento_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = nodes.groupBy("root").agg(F.min("first").alias("person_id"), F.sum("n").alias("linked_records"))
+    found = nodes.select("node", "root").join(groups, "root").drop("root")
+    return numbered.drop("keys").join(found, "node").drop("node")
+
+
+def connected_records(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of records linked through shared keys: (documento_id, person_id)."""
+    keys = edges.groupBy("documento_id").agg(F.collect_set("key").alias("keys"))
+    return people(records.select("documento_id").distinct().join(keys, "documento_id", "left")).select("documento_id", "person_id")
 
 
 def patient_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """Current records grouped into people, with each group's size."""
-    records = current(spark, folder)
-    labels = connected_records(records, link_keys(records))
-    size = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("linked_records"))
-    return (
-        records.select("documento_id", "paciente_id")
-        .join(labels, "documento_id")
-        .join(size, "person_id")
-        .select("documento_id", "paciente_id", "person_id", "linked_records")
-    )
+    records = person_keys(current(spark, folder)).select("documento_id", "paciente_id", "keys")
+    return people(records).select("documento_id", "paciente_id", "person_id", "linked_records")
 
 
 # Site-name clusters ------------------------------------------------------

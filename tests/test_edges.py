@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.approx import bernoulli_sample
-from starmart.plans.models import connected_records, link_keys
+from starmart.plans.models import connected_records, link_keys, people
 from starmart.sources.csv_text import fields
 from starmart.sources.parquet import current_folder, read_if_there
 from starmart.sources.search import quarantine
@@ -39,6 +39,14 @@ def test_long_chain_is_one_person(spark):
     assert people.select("person_id").distinct().count() == 1
 
 
+def test_people_are_counted_by_their_records(spark):
+    """Made-up records: two keys that meet in one record, one record without keys and one with a key of its own."""
+    records = [("a", ["k"]), ("b", ["k", "l"]), ("c", ["l"]), ("d", []), ("e", ["m"])]
+    found = people(spark.createDataFrame(records, "documento_id string, keys array<string>"))
+    assert {r.documento_id: (r.person_id, r.linked_records) for r in found.collect()} == {
+        "a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 1)}
+
+
 def test_strangers_of_one_city_share_no_key(spark):
     row = dict(paciente_datanascimento="1980-01-02", paciente_enumsexobiologico="F", paciente_endereco_nmmunicipio="RECIFE", paciente_endereco_uf="PE")
     records = spark.createDataFrame([row | dict(documento_id=str(i), paciente_id=str(i) * 64, estabelecimento_valor=f"site{i}") for i in range(2)])
