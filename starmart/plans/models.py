@@ -121,13 +121,18 @@ def first_dose_patients(records: DataFrame) -> DataFrame:
     )
 
 
+def stored_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """First-dose patients, stored once, since learning and scoring read them many times."""
+    return stage(first_dose_patients(current(spark, folder)), run_path(spark, "first_dose_patients"))
+
+
 def return_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in FEATURES]
+    idx = StringIndexer(inputCols=FEATURES, outputCols=[f"{c}_i" for c in FEATURES], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in FEATURES], outputCols=[f"{c}_v" for c in FEATURES],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="returned", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def return_model(patients: DataFrame, follow_up_days: int = 120):
@@ -292,7 +297,7 @@ def evaluate_return_model(patients: DataFrame, follow_up_days: int = 120, folds:
 
 
 def return_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate_return_model(first_dose_patients(current(spark, folder)))
+    return evaluate_return_model(stored_patients(spark, folder))
 
 
 def reminder_list(patients: DataFrame, model, due_days: int = 28) -> DataFrame:
