@@ -148,7 +148,7 @@ def return_model(patients: DataFrame, follow_up_days: int = 120):
 
 def second_dose_return_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each first-dose patient with the learnt probability of a second dose."""
-    patients = first_dose_patients(current(spark, folder))
+    patients = stored_patients(spark, folder)
     model = return_model(patients)
     scored = model.transform(patients)
     return scored.select(
