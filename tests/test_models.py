@@ -180,7 +180,7 @@ def test_a_second_dose_after_the_first_counts_as_return(spark):
     assert {r.paciente_id: r.returned for r in models.first_dose_patients(records).collect()} == {"p": 1.0, "q": 0.0}
 
 
-@pytest.mark.parametrize("job", ["return_model_evaluation", "second_dose_return_model"])
+@pytest.mark.parametrize("job", ["return_model_evaluation", "second_dose_return_model", "second_dose_reminders"])
 def test_patients_are_read_from_their_stored_copy(spark, tiny, job):
     files = getattr(models, job)(spark, tiny).inputFiles()
     assert files and all("first_dose_patients" in f for f in files)
