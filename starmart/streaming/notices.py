@@ -19,51 +19,58 @@ from starmart.streaming.periods import timely
 DAY_MS = 86_400_000
 
 
+#: Patients are dealt to so many groups. Running streams keep their patients by group, so this number must stay.
+GROUPS = 1024
+#: What is kept of each patient: receipt (microseconds) and day of receipt of the first dose, its date, day of the first second dose, whether told.
+KEPT = {"received": "double", "arrived": "double", "first": "double", "second": "double", "told": "boolean"}
+
+
 def overdue(feed: DataFrame, wait: int = 84) -> DataFrame:
     """Patients of a stream without a second dose by the end of their notice date: (paciente_id, first_dose_date, notice_date).
 
     The notice date is ``wait`` days after the first dose, or the day of its receipt if that is later. The receipt
-    day (UTC) is the stream's clock: when it moves past a notice date, the patient's timer runs out. Rows of the latest
+    day (UTC) is the stream's clock: when it moves past a notice date, the patient's time runs out. Rows of the latest
     day may come in any order and any number of micro-batches; rows of an earlier day that arrive after it are too
     late for a timer and are left out. The state keeps one small row per patient, so that nobody gets two notices.
+    Patients are handled by the group, whose timer is that of its next notice.
     """
     label, day = canonical("vacina_descricao_dose"), utc_date(RECEIVED_AT)
+    first = F.when((label == FIRST_DOSE) & timely(), F.unix_date(to_date("vacina_dataaplicacao")))
     doses = feed.select(
         F.when(present_id(PATIENT_ID), F.col(PATIENT_ID)).alias(PATIENT_ID),
         F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400).alias("clock"),
-        F.unix_date(day).alias("day"),
-        F.unix_micros(RECEIVED_AT).alias("received"),
-        F.when((label == FIRST_DOSE) & timely(), F.unix_date(to_date("vacina_dataaplicacao"))).cast("double").alias("first"),
-        F.coalesce(label == SECOND_DOSE, F.lit(False)).alias("second"))
+        F.when(first.isNotNull(), F.unix_micros(RECEIVED_AT)).cast("double").alias("received"),
+        F.when(first.isNotNull(), F.unix_date(day)).cast("double").alias("arrived"),
+        first.cast("double").alias("first"),
+        F.when(label == SECOND_DOSE, F.unix_date(day)).cast("double").alias("second"))
+    doses = doses.withColumn("group", F.pmod(F.xxhash64(PATIENT_ID), F.lit(GROUPS)))
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # First dose received first (time and day of receipt, dose date), day of the first second dose, whether told.
-        received, arrived, first, second, told = state.get if state.exists else (None, None, None, None, False)
+        known = pd.DataFrame(dict(zip([PATIENT_ID, *KEPT], state.get if state.exists else [[] for _ in range(len(KEPT) + 1)])))
+        known = known.astype({c: "bool" if t == "boolean" else "float64" for c, t in KEPT.items()})
         if not state.hasTimedOut:
-            for batch in batches:
-                for at, today, given, returns in zip(*[batch[c].tolist() for c in ("received", "day", "first", "second")]):
-                    if given == given and (first is None or (at, given) < (received, first)):  # a missing date is not equal to itself
-                        received, arrived, first = at, today, int(given)
-                    if returns:
-                        second = today if second is None else min(second, today)
-        if first is not None and not told:
-            notice = max(first + wait, arrived)
-            if second is None or second > notice:
-                # The watermark is a millisecond before the latest day; it passes this moment when the next day starts.
-                runs_out = (notice + 1) * DAY_MS - 2
-                if state.hasTimedOut or runs_out < state.getCurrentWatermarkMs():
-                    told = True
-                    yield pd.DataFrame({PATIENT_ID: [key[0]], "first": [first], "notice": [notice]})
-                else:
-                    state.setTimeoutTimestamp(runs_out)
-        state.update((received, arrived, first, second, told))
+            rows = pd.concat([known, *[batch[[PATIENT_ID, "received", "arrived", "first", "second"]].assign(told=False) for batch in batches]])
+            # The first dose is the one received first; its three values are missing together.
+            known = rows.sort_values(["received", "first"]).groupby(PATIENT_ID, sort=False).agg(
+                {"received": "first", "arrived": "first", "first": "first", "second": "min", "told": "max"}).reset_index()
+        notice = (known["first"] + wait).clip(lower=known["arrived"])
+        waiting = known["first"].notna() & ~known["told"] & ~(known["second"] <= notice)
+        # The watermark is a millisecond before the latest day; it passes this moment when the next day starts.
+        runs_out = (notice + 1) * DAY_MS - 2
+        due = waiting & (runs_out < state.getCurrentWatermarkMs())
+        known["told"] |= due
+        state.update(tuple(known[c].tolist() for c in (PATIENT_ID, *KEPT)))
+        if (waiting & ~due).any():
+            state.setTimeoutTimestamp(int(runs_out[waiting & ~due].min()))
+        if due.any():
+            yield pd.DataFrame({PATIENT_ID: known[PATIENT_ID], "first": known["first"], "notice": notice})[due].astype({"first": "int32", "notice": "int32"})
 
     # Every row moves the clock, also those that are no use otherwise. A condition on the clock itself is not applied before the watermark.
-    useful = F.col(PATIENT_ID).isNotNull() & (F.col("first").isNotNull() | F.col("second"))
+    useful = F.col(PATIENT_ID).isNotNull() & (F.col("first").isNotNull() | F.col("second").isNotNull())
     doses = doses.withWatermark("clock", "1 millisecond").where(F.when(useful, F.col("clock")) == F.col("clock"))
-    due = doses.groupBy(PATIENT_ID).applyInPandasWithState(
-        step, f"{PATIENT_ID} string, first int, notice int", "received long, arrived int, first int, second int, told boolean",
-        "append", "EventTimeTimeout")
+    kept = ", ".join([f"{PATIENT_ID} array<string>", *[f"{c} array<{t}>" for c, t in KEPT.items()]])
+    due = doses.groupBy("group").applyInPandasWithState(
+        step, f"{PATIENT_ID} string, first int, notice int", kept, "append", "EventTimeTimeout")
     return due.select(PATIENT_ID, F.date_from_unix_date("first").alias("first_dose_date"), F.date_from_unix_date("notice").alias("notice_date"))
 
 
