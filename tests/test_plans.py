@@ -46,3 +46,14 @@ def test_reports_join_pre_aggregated_fact(spark, sf001):
 def test_label_normalisation_is_vectorised(spark, sf001):
     p = plan(activity.second_dose_interval(spark, sf001))
     assert "ArrowEvalPython" in p and "BatchEvalPython" not in p
+
+
+def below_shuffle(df) -> str:
+    """The part of the plan that runs before the last shuffle's rows are written; there must be only one."""
+    p = df._jdf.queryExecution().executedPlan().toString()
+    assert p.count("Exchange hashpartitioning") == 1
+    return p[p.index("Exchange hashpartitioning"):]
+
+
+def test_current_records_are_sorted_once(spark, sf001):
+    assert "Sort [" not in below_shuffle(current_jobs.current(spark, sf001))
