@@ -29,9 +29,13 @@ CHANGES = [BATCH, "report_name", "label", "vaccine", "old_total", "new_total"]
 
 
 def replaced_versions(pending: DataFrame, before: DataFrame | None, allowed: list[str]) -> DataFrame:
-    """(record id, batch, new, old): each time that a batch changes a record's current version. ``old`` is null at first."""
+    """(record id, at, new, old, last): each time that a batch changes a record's current version.
+
+    ``old`` is null at first, and ``last`` marks a record's latest change. Rows are dealt by record once, for all steps.
+    """
     order = [RECEIVED_AT, *allowed]
-    rows = latest_versions(pending, [RECORD_ID, BATCH], order).withColumn("arrived", F.col(BATCH))
+    dealt = pending.select(RECORD_ID, BATCH, *order).repartition(RECORD_ID)
+    rows = latest_versions(dealt, [RECORD_ID, BATCH], order).withColumn("arrived", F.col(BATCH))
     if before is not None:
         touched = before.join(pending.select(RECORD_ID).distinct(), RECORD_ID, "left_semi")
         rows = rows.unionByName(touched.withColumn("arrived", F.lit(None).cast("int")))
@@ -39,7 +43,8 @@ def replaced_versions(pending: DataFrame, before: DataFrame | None, allowed: lis
     in_order = Window.partitionBy(RECORD_ID).orderBy(F.col("arrived").asc_nulls_first())
     best = rows.select(RECORD_ID, "arrived", F.max(version).over(in_order).alias("new"))
     changes = best.withColumn("old", F.lag("new").over(in_order))
-    return changes.where("arrived is not null and (old is null or old <> new)").withColumnRenamed("arrived", "at")
+    changes = changes.where("arrived is not null and (old is null or old <> new)")
+    return changes.withColumn("last", F.lead("arrived").over(in_order).isNull()).withColumnRenamed("arrived", "at")
 
 
 def steps(values: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +137,7 @@ def follow_reports(feed: DataFrame, allowed: list[str], root: str) -> DataFrame:
         F.col("at").alias(BATCH), *line, (F.col("new_total") - F.col("change")).alias("old_total"), "new_total")
     changes = stage(changes if earlier is None else changes.unionByName(earlier), f"{run}/changes.parquet")
 
-    current = replaced.groupBy(RECORD_ID).agg(F.max_by("new", "at").alias("new")).select(RECORD_ID, "new.*")
+    current = replaced.where("last").select(RECORD_ID, "new.*")
     if records is not None:
         current = current.unionByName(records.join(replaced.select(RECORD_ID).distinct(), RECORD_ID, "left_anti"))
     batches = pending.select(BATCH).distinct()

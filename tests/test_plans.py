@@ -3,7 +3,7 @@ and Python runs only where text must be Unicode-normalised."""
 
 import pytest
 
-from starmart.plans import activity, current_jobs, quality_jobs, reports, search_jobs, star_jobs
+from starmart.plans import activity, current_jobs, quality_jobs, reports, search_jobs, star_jobs, inputs, report_changes
 
 
 def plan(df):
@@ -57,3 +57,8 @@ def below_shuffle(df) -> str:
 
 def test_current_records_are_sorted_once(spark, sf001):
     assert "Sort [" not in below_shuffle(current_jobs.current(spark, sf001))
+
+
+def test_changes_of_records_need_one_shuffle(spark, sf001):
+    changes = report_changes.replaced_versions(inputs.feed(spark, sf001), None, inputs.allowlist(spark, sf001))
+    assert "Sort [" not in below_shuffle(changes)
