@@ -34,6 +34,9 @@ def description_periods(records: DataFrame, table: TableSpec) -> DataFrame:
     rows = records.where(F.col(source["id"]).isNotNull() & ~F.col(source["id"]).isin(MISSING.get(table.name, [])))
     order = F.struct(RECEIVED_AT, RECORD_ID)
     latest = lambda c: F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+    if table.required:
+        # A person has few doses: dealt by person once, they need no shuffle for the steps below.
+        rows = rows.select(*dict.fromkeys(source.values()), "dose_date", RECEIVED_AT, RECORD_ID).repartition(source["id"])
     # At most one row per id and day from here on, so an id that many doses share is not hot.
     days = rows.groupBy(F.col(source["id"]).alias("id"), "dose_date").agg(*[latest(source[c]).alias(c) for c in about])
     in_order = Window.partitionBy("id").orderBy("dose_date")
@@ -54,14 +57,15 @@ def publish_dated(records: DataFrame, allowed: list[str], root: str) -> DataFram
     write_parquet(held.where("dose_date is null").drop("dose_date"), f"{run}/set_aside")
     dated = held.where("dose_date is not null")
     fact = build_table(staging(dated.where(F.col(PATIENT_ID).isNotNull()), allowed, STAR.fills), STAR.fact)
-    columns, fact = fact.columns, fact.withColumn("day", to_date("jab_date"))
+    # Stored once, since each dimension asks it for the days of its ids.
+    columns, fact = fact.columns, stage(fact, f"{run}/fact").withColumn("day", to_date("jab_date"))
     periods = {key.dimension: stage(description_periods(dated, STAR.table(key.dimension)), f"{run}/{key.dimension}.parquet") for key in STAR.foreign_keys}
     make_current(spark, root, run, list(periods))
 
     def described(rows: DataFrame, key) -> DataFrame:
         # Periods follow on one another, so the one that holds on a day is the last that began.
         known = periods[key.dimension].withColumnsRenamed({"id": key.fact_column, "valid_from": "day"}).drop("valid_to")
-        return as_of_join(rows, known, key.fact_column, "day", [F.lit(0)]).withColumnRenamed("known", f"of_{key.dimension}")
+        return as_of_join(rows, known, key.fact_column, "day").withColumnRenamed("known", f"of_{key.dimension}")
 
     joined = reduce(described, STAR.foreign_keys, fact)
     return joined.select(*columns, *[F.col(f"of_{k.dimension}.{c}").alias(f"{k.dimension}_{c}")

@@ -3,7 +3,9 @@ and Python runs only where text must be Unicode-normalised."""
 
 import pytest
 
-from starmart.plans import activity, current_jobs, quality_jobs, reports, search_jobs, star_jobs, inputs, report_changes
+from starmart.functions.convert import to_date
+from starmart.immunization import STAR
+from starmart.plans import activity, current_jobs, quality_jobs, reports, search_jobs, star_jobs, dated_star, inputs, report_changes
 
 
 def plan(df):
@@ -62,3 +64,8 @@ def test_current_records_are_sorted_once(spark, sf001):
 def test_changes_of_records_need_one_shuffle(spark, sf001):
     changes = report_changes.replaced_versions(inputs.feed(spark, sf001), None, inputs.allowlist(spark, sf001))
     assert "Sort [" not in below_shuffle(changes)
+
+
+def test_periods_of_patients_need_one_shuffle(spark, sf001):
+    records = current_jobs.current(spark, sf001).localCheckpoint().withColumn("dose_date", to_date("vacina_dataaplicacao"))
+    assert "Aggregate" not in below_shuffle(dated_star.description_periods(records, STAR.table("patient")))
