@@ -54,6 +54,17 @@ def test_shared_ids_meet_every_row_in_several_tasks(spark):
     assert "__own" in dealt._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_pairs_of_shared_ids_are_made_last(spark):
+    fact = spark.createDataFrame([("null", "s", 1), ("null", "s", 2), ("7", "s", 3)], "p string, s string, n int")
+    who = spark.createDataFrame([("null", "x"), ("null", "y"), ("7", "z")], "id string, name string")
+    site = spark.createDataFrame([("s", "a")], "id string, name string")
+    got = star_join(fact, [(who, "who", "p"), (site, "site", "s")], {"who": ["null"]})
+    assert got.columns == ["p", "s", "n", "who_name", "site_name"]
+    assert rows(got) == {("null", "s", n, name, "a"): 1 for n in (1, 2) for name in "xy"} | {("7", "s", 3, "z", "a"): 1}
+    joins = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert "__own" in joins[0] and "__own" not in joins[1]
+
+
 def test_dependencies_equal_brute_force(spark, scratch):
     """Made-up rows of six columns: a code with its name and one misspelling, a sum of two others, a near constant and a key."""
     pick = random.Random(2)
