@@ -13,6 +13,7 @@ which need no padding, so no sequence does.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,12 +22,11 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import byte_chunks
+from starmart.llm.arrays import WordHasher, byte_chunks, utf8
 from starmart.session import run_path
 from starmart.sources.parquet import stage
 from starmart.sources.tables import read_table
@@ -36,22 +36,32 @@ LENGTH, END = 4096, 2
 SHARD_IDS = 4_000_000
 #: Dimensions of a document's topic vector, and sampled documents per shard and in all at least.
 DIMENSIONS, PER_SHARD, SAMPLED = 128, 64, 4096
-#: Distinct words whose ids a task remembers, words that are encoded in one row, and the special token between them.
-REMEMBERED, ROW, BETWEEN, STOPS = 400_000, 1_000, "<|startoftext|>", tuple(".,;:!?")
+#: Distinct parts of words whose ids a task remembers, words that are encoded in one row, the special token between them, and how such tokens start.
+REMEMBERED, ROW, BETWEEN, SPECIAL = 400_000, 1_000, "<|startoftext|>", "<|"
+#: Characters of plain words, the kinds of their ASCII characters (0: none), and the endings that are cut off.
+PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+LETTER, DIGIT, OTHER = 1, 2, 3
+KINDS = np.array([0 if not 33 <= b <= 126 else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else OTHER for b in range(256)], np.uint8)
+ENDINGS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
 
 class WordTokenizer:
-    """Ids of a tokenizer that never joins text across a space, with each distinct word encoded once.
+    """Ids of a tokenizer that never joins text across a space, with each distinct part of a word encoded once.
 
-    Words are numbered by Arrow; the ids of all known words lie in one array, from which texts are put together.
+    Words of ASCII characters and the letters from \u00c0 to \u00ff are put in lower case and cut into runs of letters, digits and other
+    characters as the tokenizer does it, but for all texts at once; its model encodes each new part. Other words, and those that may hold a
+    special token, go through the whole tokenizer. The ids of all known parts lie in one array, from which texts are put together.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_file(path)
         self.between = self.library.token_to_id(BETWEEN)
+        self.plain = Tokenizer(self.library.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.last = np.zeros(self.library.get_vocab_size(), bool)
         self.last[[i for token, i in self.library.get_vocab().items() if token.endswith("</w>")]] = True
         self.forget()
@@ -60,32 +70,30 @@ class WordTokenizer:
         self.places: dict[str, int] = {}
         self.total, self.ids, self.starts, self.sizes = 0, [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of new ``words``, which are encoded in long rows.
+    def learn(self, parts: list[str]) -> None:
+        """Remember the ids of new ``parts``, which are encoded in long rows.
 
-        A word of letters gives one id that ends a part, and two with a stop behind it. Rows of other words have a special token between them.
+        The last id of a plain part is one that ends a part. Rows of other words have a special token between them.
         """
-        kinds = [[], [], []]
-        for w in words:
-            kinds[0 if w.isalpha() else 1 if w[-1:] in STOPS and w[:-1].isalpha() else 2].append(w)
-        for kind, (ends, between) in zip(kinds, ((1, " "), (2, " "), (0, BETWEEN))):
-            for i in range(0, len(kind), ROW):
-                self.remember(kind[i: i + ROW], ends, between)
+        plain = [p for p in parts if PLAIN.fullmatch(p) and SPECIAL not in p]
+        for i in range(0, len(plain), ROW):
+            row = plain[i: i + ROW]
+            found = np.array(self.plain.encode_batch_fast([" ".join(row)])[0].ids, np.uint32)
+            self.remember(row, np.diff(np.r_[-1, np.flatnonzero(self.last[found])]), found)
+        whole = [p for p in parts if not PLAIN.fullmatch(p) or SPECIAL in p] if len(plain) < len(parts) else []
+        for i in range(0, len(whole), ROW):
+            row = whole[i: i + ROW]
+            found = np.array(self.library.encode_batch_fast([BETWEEN.join(row)], add_special_tokens=False)[0].ids, np.uint32)
+            cuts = np.flatnonzero(found == self.between)
+            sizes, found = np.diff(np.r_[-1, cuts, len(found)]) - 1, np.delete(found, cuts)
+            if len(sizes) != len(row):  # the special token itself in a word
+                apart = [e.ids for e in self.library.encode_batch_fast(row, add_special_tokens=False)]
+                sizes, found = np.array([len(x) for x in apart]), np.fromiter(chain.from_iterable(apart), np.uint32)
+            self.remember(row, sizes, found)
         self.ids, self.starts, self.sizes = ([np.concatenate(x)] for x in (self.ids, self.starts, self.sizes))
 
-    def remember(self, row: list[str], ends: int, between: str) -> None:
-        ids = np.array(self.library.encode_batch_fast([between.join(row)], add_special_tokens=False)[0].ids, np.uint32)
-        if ends:
-            last = np.flatnonzero(self.last[ids])
-            sizes = np.diff(np.r_[-1, last[ends - 1:: ends]]) if len(last) == ends * len(row) else []
-        else:
-            cuts = np.flatnonzero(ids == self.between)
-            sizes = np.diff(np.r_[-1, cuts, len(ids)]) - 1
-            ids = np.delete(ids, cuts)
-        if len(sizes) != len(row):  # letters that the tokenizer reads as something else, or the special token itself in a word
-            apart = [e.ids for e in self.library.encode_batch_fast(row, add_special_tokens=False)]
-            sizes, ids = np.array([len(x) for x in apart]), np.fromiter(chain.from_iterable(apart), np.uint32)
-        self.places.update(zip(row, range(len(self.places), len(self.places) + len(row))))
+    def remember(self, parts: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.places.update(zip(parts, range(len(self.places), len(self.places) + len(parts))))
         self.starts.append(self.total + np.cumsum(sizes) - sizes)
         self.sizes.append(sizes)
         self.ids.append(ids)
@@ -93,20 +101,61 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text and ``END``. Null texts count as empty."""
-        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " "), " ")
-        words = split.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
+        parts, rows = word_parts(*utf8(texts))
+        parts = parts.dictionary_encode()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.places) > REMEMBERED:
             self.forget()
-        self.learn([w for w in names if w not in self.places])
-        word = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[words.indices.to_numpy()]
-        sizes = self.sizes[0][word]
+        self.learn([p for p in names if p not in self.places])
+        part = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[parts.indices.to_numpy()]
+        sizes = self.sizes[0][part]
         ends = np.r_[0, np.cumsum(sizes)]
-        flat = self.ids[0][np.repeat(self.starts[0][word] - ends[:-1], sizes) + np.arange(ends[-1])]
-        offsets = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        flat = self.ids[0][np.repeat(self.starts[0][part] - ends[:-1], sizes) + np.arange(ends[-1])]
+        offsets = ends[rows]
         return [np.append(flat[a:b], np.uint32(END)) for a, b in zip(offsets, offsets[1:])]
 
 
+def word_parts(raw: np.ndarray, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """What a tokenizer encodes apart, for texts given by their bytes and row offsets, and n + 1 offsets of the rows into it.
+
+    Plain words are in lower case and cut into endings such as ``'s``, runs of letters, single digits and runs of other characters. Words
+    with other characters than ``PLAIN`` has, or with the start of a special token, stay as they are.
+    """
+    first, inside = WordHasher.starts(raw, at)
+    if not len(first):
+        return pa.array([], pa.large_string()), np.zeros(len(at), np.int64)
+    word = np.zeros(len(raw) + 1, bool)
+    word[first] = True
+    after = np.where(word[1:], np.uint8(0), np.r_[raw[1:], np.uint8(0)])
+    kind = KINDS[raw]
+    accented = (raw == 0xC3) & (after != 0x97) & (after != 0xB7)  # not the signs for times and divided by
+    second = np.r_[False, accented[:-1]]
+    odd = inside & ((kind == 0) & ~accented & ~second | (raw == ord("<")) & (after == ord("|")))
+    plain = np.ones(len(raw), bool)
+    sizes = np.diff(np.r_[first, len(raw)])
+    if odd.any():
+        plain[first[0]:] = np.repeat(~np.logical_or.reduceat(odd, first), sizes)
+    lower = raw + np.where(plain & ((raw >= 65) & (raw <= 90) | second & (raw < 0x9F)), np.uint8(32), np.uint8(0))
+
+    kind[accented | second] = LETTER
+    word = word[:-1]
+    start = word | plain & inside & (np.r_[True, kind[1:] != kind[:-1]] | (kind == DIGIT))
+    # An ending counts where its apostrophe opens a run; letters behind it are a run of their own.
+    for i in np.flatnonzero(start & plain & (lower == ord("'"))):
+        for ending in ENDINGS:
+            end = i + len(ending)
+            if lower[i:end].tobytes() == ending and not word[i + 1: end].any():
+                start[i + 1: end] = False
+                if end < len(raw) and inside[end]:
+                    start[end] = True
+                break
+    begins = np.flatnonzero(start)
+    data = lower[inside]
+    offsets = np.r_[np.cumsum(inside)[begins] - 1, len(data)].astype(np.int64)
+    parts = pa.Array.from_buffers(pa.large_string(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return parts, np.searchsorted(begins, at)
+
+
 def tokenizer(path: str, made: dict = {}) -> WordTokenizer:
     """The tokenizer of a file, made once per Python process."""
     if path not in made:
@@ -153,7 +202,7 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
             for ids in _ids(batch):
                 if len(ids) and ids.max() >= len(counts):
                     counts = np.r_[counts, np.zeros(int(ids.max()) + 1 - len(counts), np.int64)]
-                counts[np.unique(ids)] += 1
+                counts[ids] += 1  # once per different id
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], names=["id", "n"])
 
     found = tokens.select("ids").mapInArrow(rows, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
