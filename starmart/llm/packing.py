@@ -22,6 +22,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,50 +68,60 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.total, self.ids, self.starts, self.sizes = 0, [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self.parts, self.ids = pa.array([], pa.large_string()), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def learn(self, parts: list[str]) -> None:
-        """Remember the ids of new ``parts``, which are encoded in long rows.
+    def learn(self, parts: pa.Array) -> np.ndarray:
+        """Remember the ids of new ``parts``, which are encoded in long rows, and return their places.
 
         The last id of a plain part is one that ends a part. Rows of other words have a special token between them.
         """
-        plain = [p for p in parts if PLAIN.fullmatch(p) and SPECIAL not in p]
-        for i in range(0, len(plain), ROW):
-            row = plain[i: i + ROW]
-            found = np.array(self.plain.encode_batch_fast([" ".join(row)])[0].ids, np.uint32)
-            self.remember(row, np.diff(np.r_[-1, np.flatnonzero(self.last[found])]), found)
-        whole = [p for p in parts if not PLAIN.fullmatch(p) or SPECIAL in p] if len(plain) < len(parts) else []
-        for i in range(0, len(whole), ROW):
-            row = whole[i: i + ROW]
-            found = np.array(self.library.encode_batch_fast([BETWEEN.join(row)], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(found == self.between)
-            sizes, found = np.diff(np.r_[-1, cuts, len(found)]) - 1, np.delete(found, cuts)
-            if len(sizes) != len(row):  # the special token itself in a word
-                apart = [e.ids for e in self.library.encode_batch_fast(row, add_special_tokens=False)]
-                sizes, found = np.array([len(x) for x in apart]), np.fromiter(chain.from_iterable(apart), np.uint32)
-            self.remember(row, sizes, found)
-        self.ids, self.starts, self.sizes = ([np.concatenate(x)] for x in (self.ids, self.starts, self.sizes))
-
-    def remember(self, parts: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
-        self.places.update(zip(parts, range(len(self.places), len(self.places) + len(parts))))
-        self.starts.append(self.total + np.cumsum(sizes) - sizes)
-        self.sizes.append(sizes)
-        self.ids.append(ids)
-        self.total += len(ids)
+        names = parts.to_numpy(zero_copy_only=False).tolist()
+        plain = np.array([bool(PLAIN.fullmatch(p)) and SPECIAL not in p for p in names], bool)
+        order, known = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)], len(self.parts)
+        sizes, ids = [np.zeros(0, np.int64)], [self.ids]
+        for kind, encode in ((plain, self.encode_plain), (~plain, self.encode_whole)):
+            chosen = [names[i] for i in np.flatnonzero(kind)]
+            for i in range(0, len(chosen), ROW):
+                size, found = encode(chosen[i: i + ROW])
+                sizes.append(size)
+                ids.append(found)
+        sizes = np.concatenate(sizes)
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
+        self.sizes = np.r_[self.sizes, sizes]
+        self.parts = pa.concat_arrays([self.parts, parts.take(pa.array(order))])
+        self.ids = np.concatenate(ids)
+        places = np.zeros(len(order), np.int64)
+        places[order] = np.arange(known, len(self.parts))
+        return places
+
+    def encode_plain(self, row: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each part has, and all ids."""
+        ids = np.array(self.plain.encode_batch_fast([" ".join(row)])[0].ids, np.uint32)
+        return np.diff(np.r_[-1, np.flatnonzero(self.last[ids])]), ids
+
+    def encode_whole(self, row: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self.library.encode_batch_fast([BETWEEN.join(row)], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(ids == self.between)
+        if len(cuts) == len(row) - 1:
+            return np.diff(np.r_[-1, cuts, len(ids)]) - 1, np.delete(ids, cuts)
+        # The special token itself is in a word.
+        apart = [e.ids for e in self.library.encode_batch_fast(row, add_special_tokens=False)]
+        return np.array([len(x) for x in apart]), np.fromiter(chain.from_iterable(apart), np.uint32)
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text and ``END``. Null texts count as empty."""
         parts, rows = word_parts(*utf8(texts))
         parts = parts.dictionary_encode()
-        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.places) > REMEMBERED:
+        if len(self.parts) > REMEMBERED:
             self.forget()
-        self.learn([p for p in names if p not in self.places])
-        part = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[parts.indices.to_numpy()]
-        sizes = self.sizes[0][part]
+        places = pc.fill_null(pc.index_in(parts.dictionary, value_set=self.parts), -1).to_numpy().astype(np.int64)
+        new = places < 0
+        places[new] = self.learn(parts.dictionary.filter(pa.array(new)))
+        part = places[parts.indices.to_numpy()]
+        sizes = self.sizes[part]
         ends = np.r_[0, np.cumsum(sizes)]
-        flat = self.ids[0][np.repeat(self.starts[0][part] - ends[:-1], sizes) + np.arange(ends[-1])]
+        flat = self.ids[np.repeat(self.starts[part] - ends[:-1], sizes) + np.arange(ends[-1])]
         offsets = ends[rows]
         return [np.append(flat[a:b], np.uint32(END)) for a, b in zip(offsets, offsets[1:])]
 
